@@ -11,19 +11,17 @@ from obsflow.schemas import KEY
 
 # Order that picks the kept copy: earliest load, then topic position, then the
 # payload, so that copies loaded in one batch are still resolved the same way.
-EARLIEST_FIRST: list[Column] = [
-    F.col("ingested_at").asc_nulls_first(),
-    F.col("topic_partition").asc_nulls_first(),
-    F.col("topic_offset").asc_nulls_first(),
-    F.col("temperature_c").asc_nulls_first(),
-    F.col("humidity_pct").asc_nulls_first(),
-    F.col("wind_speed_kmh").asc_nulls_first(),
-    F.col("weather_code").asc_nulls_first(),
-]
+EARLIEST_FIRST = ["ingested_at", "topic_partition", "topic_offset", "temperature_c",
+                  "humidity_pct", "wind_speed_kmh", "weather_code"]
+
+
+def earliest_first() -> list[Column]:
+    """NULL sorts first in every column; NaN sorts after all numbers."""
+    return [F.col(c).asc_nulls_first() for c in EARLIEST_FIRST]
 
 
 def keep_earliest(raw: DataFrame, keys: Sequence[str | Column] = KEY,
-                  order: Sequence[Column] = EARLIEST_FIRST) -> DataFrame:
+                  order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key: the first row under ``order``.
 
     NULL key values form groups of their own.  ``row_number() == 1`` lets
@@ -31,7 +29,7 @@ def keep_earliest(raw: DataFrame, keys: Sequence[str | Column] = KEY,
     rows are combined.  Ties under the full order are identical in every
     ordered column, so the choice among them cannot change the result.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or earliest_first()))
     return (raw.withColumn("_copy", F.row_number().over(w))
             .where(F.col("_copy") == 1)
             .drop("_copy"))

@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def registry_duplicates(locations: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def unknown_city_readings(raw: DataFrame, locations: DataFrame) -> DataFrame:
     return _per_city(raw).join(registered, "city", "left_anti")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """NFC form, outer white space stripped, Unicode default lower case."""
     return names.map(lambda s: None if s is None else

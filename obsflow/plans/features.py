@@ -45,8 +45,8 @@ def complete_flag():
     return cond
 
 
-SERIES_ORDER = [F.col("city").asc(), F.col("observed_at").asc()]
-TIME_ORDER = [F.col("observed_at").asc(), F.col("city").asc()]
+SERIES_ORDER = ["city", "observed_at"]
+TIME_ORDER = ["observed_at", "city"]
 
 
 def split(features: DataFrame, order: str = "series", fraction: float = 0.8) -> DataFrame:
@@ -58,4 +58,4 @@ def split(features: DataFrame, order: str = "series", fraction: float = 0.8) ->
     row: the fair chronological test for many cities.
     """
     by = SERIES_ORDER if order == "series" else TIME_ORDER
-    return split_by_position(features, by, fraction).withColumn("complete", complete_flag())
+    return split_by_position(features, [F.col(c).asc() for c in by], fraction).withColumn("complete", complete_flag())

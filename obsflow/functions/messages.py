@@ -38,13 +38,20 @@ def parse_lenient(text: Column) -> Column:
 def is_json(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one complete JSON value.
 
-    The lenient parse stops after the first value and tolerates trailing
-    text; the strict parse rejects that but also NaN, so non-finite number
-    words are replaced by 0 first (a replacement inside a string keeps the
+    The lenient parse accepts NaN and Infinity; the strict one rejects
+    single quotes and other leniencies but also NaN, so non-finite number
+    words are replaced by 0 for it (a replacement inside a string keeps the
     string valid).
     """
     strict = F.try_parse_json(F.regexp_replace(text, r"(-?Infinity|NaN)", "0"))
-    return parsed.isNotNull() & strict.isNotNull()
+    # Both parsers stop after the first complete value; a container must
+    # also be where the text ends.
+    kind = F.schema_of_variant(parsed)
+    tail = F.rtrim(text)
+    ends_ok = (F.when(kind.startswith("OBJECT"), tail.endswith("}"))
+               .when(kind.startswith("ARRAY"), tail.endswith("]"))
+               .otherwise(F.lit(True)))
+    return parsed.isNotNull() & strict.isNotNull() & ends_ok
 
 
 def _field(parsed: Column, key: str) -> Column:

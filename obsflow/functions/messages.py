@@ -9,7 +9,7 @@ checks, and a second strict parse rejects the leniencies of the first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 READING_KEYS = ["city", "observed_at", "temperature_c", "humidity_pct",
@@ -85,27 +85,47 @@ def _is_integral(value: Column) -> Column:
             & (d >= F.lit(_INT_MIN)) & (d <= F.lit(_INT_MAX)))
 
 
-def reason_expr(text: Column, parsed: Column) -> Column:
-    """The first failed check of a message, or NULL for a loadable one."""
-    fields = {k: _field(parsed, k) for k in READING_KEYS}
+def with_checks(df: DataFrame, text: str = "value", parsed: str = "_parsed") -> DataFrame:
+    """Add ``reason``: the first failed check of each message, or NULL when loadable.
+
+    Per-key values and their types are computed once into helper columns
+    (Spark keeps them as separate projections because they are reused), so
+    each message is parsed and inspected once.
+    """
+    t = F.col(text)
+    out = (df.withColumn(parsed, parse_lenient(t))
+           .withColumn("_json_ok", is_json(t, F.col(parsed)))
+           .withColumn("_kind", _kind(F.col(parsed))))
+    for k in READING_KEYS:
+        out = out.withColumn(f"_f_{k}", _field(F.col(parsed), k))
+        out = out.withColumn(f"_t_{k}", _kind(F.col(f"_f_{k}")))
+    void = F.lit("VOID")
     all_present = None
     for k in READING_KEYS:
-        cond = _present(parsed, k)
+        cond = F.col(f"_f_{k}").isNotNull()
         all_present = cond if all_present is None else (all_present & cond)
-    city_ok = _is_null(fields["city"]) | (_kind(fields["city"]) == F.lit("STRING"))
+    city_t = F.col("_t_city")
+    city_ok = (city_t == void) | (city_t == F.lit("STRING"))
     numbers_ok = None
     for k in NUMBER_KEYS:
-        cond = _is_null(fields[k]) | _is_number(fields[k])
+        kt = F.col(f"_t_{k}")
+        cond = (kt == void) | kt.rlike(_NUMERIC_TYPE)
         numbers_ok = cond if numbers_ok is None else (numbers_ok & cond)
-    code_ok = _is_null(fields["weather_code"]) | _is_integral(fields["weather_code"])
-    t = fields["observed_at"]
-    t_text = F.try_variant_get(t, "$", "string")
-    time_ok = _is_null(t) | ((_kind(t) == F.lit("STRING")) & time_text_value(t_text).isNotNull())
-    return (F.when(~is_json(text, parsed), F.lit(INVALID_JSON))
-            .when(~F.coalesce(_kind(parsed).startswith("OBJECT"), F.lit(False)), F.lit(NOT_OBJECT))
-            .when(~all_present, F.lit(MISSING_KEYS))
-            .when(~(city_ok & numbers_ok & code_ok), F.lit(BAD_VALUE))
-            .when(~time_ok, F.lit(BAD_TIME)))
+    code = F.col("_f_weather_code")
+    d = F.try_variant_get(code, "$", "double")
+    integral = (F.col("_t_weather_code").rlike(_NUMERIC_TYPE) & ~F.isnan(d) & (d == F.floor(d))
+                & (d >= F.lit(_INT_MIN)) & (d <= F.lit(_INT_MAX)))
+    code_ok = (F.col("_t_weather_code") == void) | integral
+    tt = F.col("_t_observed_at")
+    t_text = F.try_variant_get(F.col("_f_observed_at"), "$", "string")
+    time_ok = (tt == void) | ((tt == F.lit("STRING")) & time_text_value(t_text).isNotNull())
+    reason = (F.when(~F.col("_json_ok"), F.lit(INVALID_JSON))
+              .when(~F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False)), F.lit(NOT_OBJECT))
+              .when(~all_present, F.lit(MISSING_KEYS))
+              .when(~(city_ok & numbers_ok & code_ok), F.lit(BAD_VALUE))
+              .when(~time_ok, F.lit(BAD_TIME)))
+    helpers = ["_json_ok", "_kind"] + [f"_t_{k}" for k in READING_KEYS]
+    return out.withColumn("reason", reason).drop(*helpers)
 
 
 def time_text_value(text: Column) -> Column:
@@ -118,18 +138,25 @@ def _finite_or_null(d: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def decoded_columns(parsed: Column) -> dict[str, Column]:
-    """Typed reading columns from a parsed, valid message."""
+def decoded_columns(parsed: Column | None = None) -> dict[str, Column]:
+    """Typed reading columns of a valid message checked by ``with_checks``."""
+    def field(k: str, type_name: str) -> Column:
+        return F.try_variant_get(F.col(f"_f_{k}"), "$", type_name)
+
     out = {
-        "city": F.try_variant_get(parsed, "$.city", "string"),
-        "observed_at": time_text_value(F.try_variant_get(parsed, "$.observed_at", "string")),
+        "city": field("city", "string"),
+        "observed_at": time_text_value(field("observed_at", "string")),
     }
     for k in NUMBER_KEYS:
-        out[k] = _finite_or_null(F.try_variant_get(parsed, f"$.{k}", "double"))
-    out["weather_code"] = F.try_variant_get(parsed, "$.weather_code", "double").cast("int")
+        out[k] = _finite_or_null(field(k, "double"))
+    out["weather_code"] = field("weather_code", "double").cast("int")
     return out
 
 
+def drop_checks(df: DataFrame) -> DataFrame:
+    return df.drop("_parsed", *[f"_f_{k}" for k in READING_KEYS])
+
+
 def encode_reading(city: Column, observed_at: Column, temperature_c: Column,
                    humidity_pct: Column, wind_speed_kmh: Column, weather_code: Column,
                    time_text: Column | None = None) -> Column:

@@ -13,10 +13,8 @@ DECODED = ["city", "observed_at", "temperature_c", "humidity_pct", "wind_speed_k
 
 
 def checked(topic: DataFrame) -> DataFrame:
-    """Topic records with ``reason`` (NULL when loadable) and the parsed value."""
-    parsed = M.parse_lenient(F.col("value"))
-    return (topic.withColumn("_parsed", parsed)
-            .withColumn("reason", M.reason_expr(F.col("value"), F.col("_parsed"))))
+    """Topic records with ``reason`` (NULL when loadable) and the parsed fields."""
+    return M.with_checks(topic)
 
 
 def validate(topic: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def validate(topic: DataFrame) -> DataFrame:
 def decoded(topic: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Typed readings of the valid messages, with the record columns in ``keep``."""
     c = checked(topic).where(F.col("reason").isNull())
-    cols = M.decoded_columns(F.col("_parsed"))
+    cols = M.decoded_columns()
     return c.select(*keep, *[cols[k].alias(k) for k in DECODED])
 
 

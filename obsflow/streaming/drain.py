@@ -52,7 +52,7 @@ def from_committed(stream: DataFrame, offsets: DataFrame, group_id: str,
 
 def raw_rows(batch_checked: DataFrame) -> DataFrame:
     """Raw-table rows for the valid messages of a checked batch."""
-    cols = M.decoded_columns(F.col("_parsed"))
+    cols = M.decoded_columns()
     ok = batch_checked.where(F.col("reason").isNull())
     return ok.select(*[cols[k].alias(k) for k in DECODED],
                      load_time().alias("ingested_at"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.codes import describe_code
 from obsflow.operators.dedupe import keep_earliest
-from obsflow.operators.series import with_neighbours
+from obsflow.operators.series import DAY_SECONDS, with_neighbours
 from obsflow.schemas import CLEANED_COLUMNS
 from obsflow.sources import tables
 
@@ -50,15 +50,18 @@ CONTEXT_VALUES = ["temperature_c", "weather_description", "observed_at"]
 
 
 def cleaned_frame(raw: DataFrame, keep_context: bool = False, rows: int = 3,
-                  digits: int = 2) -> DataFrame:
+                  digits: int = 2, segment_seconds: int = DAY_SECONDS) -> DataFrame:
     """The cleaned table as a lazy DataFrame.
 
     With ``keep_context`` the neighbour structs ``_prev1``, ``_prev2`` and
     ``_next1`` (temperature, label and time of the readings before and after)
     stay, for the feature and series steps built on the same single pass.
+    ``segment_seconds`` bounds the work of one task to one city's readings
+    in that span; shorten it for very dense series.
     """
     n = with_neighbours(raw, ["city"], "observed_at", CONTEXT_VALUES, lags=rows - 1,
-                        leads=1 if keep_context else 0, prepare=deduplicate)
+                        leads=1 if keep_context else 0, prepare=deduplicate,
+                        segment_seconds=segment_seconds)
     n = n.withColumn("temp_rolling_avg_c", rolling_expr(rows - 1, digits))
     if keep_context:
         return n

@@ -7,7 +7,7 @@ import pytest
 from obsflow import catalog
 from obsflow.catalog_sql import BY_JOB
 
-from .conftest import folder, spark_rows, sql_rows
+from .conftest import assert_same_rows, folder, spark_rows, sql_rows
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -19,5 +19,4 @@ def test_job_matches_sql(spark, job, folder_name):
     got_cols, got = spark_rows(getattr(catalog, job)(spark, data_dir))
     want_cols, want = sql_rows(data_dir, BY_JOB[job])
     assert got_cols == want_cols
-    assert len(got) == len(want)
-    assert got == want
+    assert_same_rows(got, want)

@@ -11,7 +11,7 @@ from obsflow.plans import cleaning
 from obsflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS
 from obsflow.sources import tables
 
-from .conftest import folder, normalise
+from .conftest import assert_same_rows, folder, normalise
 
 
 def rows(df, cols):
@@ -35,13 +35,13 @@ def test_upsert_equals_full_rebuild(spark, data_dir):
                      F.col("offset").alias("topic_offset")))
     rebuilt = cleaning.cleaned_frame(raw.unionByName(batch))
     cols = [c for c in CLEANED_COLUMNS if c != "ingested_at"]
-    assert rows(merged, cols) == rows(rebuilt, cols)
+    assert_same_rows(rows(merged, cols), rows(rebuilt, cols))
 
 
 def test_compaction_keeps_rows(spark, data_dir):
     out = workflows.compact_raw_by_day(spark, data_dir)
     raw = tables.read_raw(spark, data_dir)
-    assert rows(out, RAW_COLUMNS) == rows(raw, RAW_COLUMNS)
+    assert_same_rows(rows(out, RAW_COLUMNS), rows(raw, RAW_COLUMNS))
     bad = out.where(~F.col("obs_date").eqNullSafe(F.to_date("observed_at"))).count()
     assert bad == 0
 

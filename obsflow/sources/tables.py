@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.schemas import RAW, RAW_COLUMNS
+from obsflow.session import path_exists
 
 
 def table_path(base: str, name: str) -> str:
@@ -52,9 +53,7 @@ def describe(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 def create_raw_table(spark: SparkSession, path: str) -> None:
     """Create an empty raw table at ``path`` unless one exists; safe to repeat."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], RAW).write.mode("ignore").parquet(path)
 
 

@@ -9,17 +9,16 @@ Kafka source and sink (the connector must be on the classpath) and decode
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.schemas import READINGS_TOPIC, TOPIC
+from obsflow.session import is_file
 
 
-def _stream_path(location: str) -> str:
+def _stream_path(spark: SparkSession, location: str) -> str:
     """File streams read folders or globs; a single file becomes a one-file glob."""
-    if location.endswith(".parquet") and os.path.isfile(location.replace("file:", "", 1)):
+    if location.endswith(".parquet") and is_file(spark, location):
         return location[:-1] + "[" + location[-1] + "]"
     return location
 
@@ -52,7 +51,7 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
     reader = spark.readStream.schema(TOPIC)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_path(location))
+    return reader.parquet(_stream_path(spark, location))
 
 
 def publish(messages: DataFrame, location: str, topic: str = READINGS_TOPIC,

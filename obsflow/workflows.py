@@ -8,7 +8,6 @@ session's shared folder, and each job returns what it wrote, read back.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +75,7 @@ def _drain(spark: SparkSession, data_dir: str, name: str, **kw) -> tuple[str, dr
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if os.path.exists(path.replace("file:", "", 1)):
+    if session.path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -218,7 +217,7 @@ def compact_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str, order: str = "series") -> modelling.Trained:
     session.prepare(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), order)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), order)
     if key not in _TRAINED:
         path = session.run_dir(spark, "model") + "/forest"
         _TRAINED[key] = modelling.train(tables.read_raw(spark, data_dir), path, order)

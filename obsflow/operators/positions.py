@@ -17,6 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -31,6 +33,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], out: str = "position"
     ranged = (df.repartitionByRange(n_parts, *order)
               .sortWithinPartitions(*order)
               .withColumn("_rid", F.monotonically_increasing_id()))
+    shared_dir(spark)
     ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumn("_part", F.shiftright("_rid", 33)).withColumn(
         "_idx", F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsflow.session import ship_package
+
 
 def registry_duplicates(locations: DataFrame) -> DataFrame:
     return (locations.groupBy("city")
@@ -56,6 +58,7 @@ def city_name_variants(raw: DataFrame, locations: DataFrame) -> DataFrame:
     The normalisation runs on distinct names only - one row per city value
     of raw and per registered name - never per raw row.
     """
+    ship_package(raw.sparkSession)
     registered = locations.select(F.col("city").alias("registered_city")).distinct()
     raw_cities = (raw.where(F.col("city").isNotNull()).groupBy("city")
                   .agg(F.count(F.lit(1)).alias("raw_rows"))

@@ -9,6 +9,7 @@ session without that setting gets a fresh private folder.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -70,3 +71,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Needed only by the few jobs that run Python inside tasks.  With a
+    file-system shared folder the package is zipped there and added with
+    ``addPyFile``; on cluster storage it is expected to be installed or
+    passed with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        return
+    folder = run_dir(spark, "pyfiles").replace("file:", "", 1)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(folder, "obsflow"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -18,6 +18,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from obsflow.session import ship_package
+
 CURRENT_VARIABLES = "temperature_2m,relative_humidity_2m,wind_speed_10m,weather_code"
 DEFAULT_ENDPOINT = "https://api.open-meteo.com/v1/forecast"
 TIMEOUT_SECONDS = 10.0
@@ -64,6 +66,7 @@ def fetch_current(locations: DataFrame, transport: Transport = http_transport,
             yield pd.DataFrame(out, columns=["location_id", "city", "requested_at", "status_code",
                                              "body", "elapsed_ms", "error"])
 
+    ship_package(locations.sparkSession)
     locs = locations.select("location_id", "city", "latitude", "longitude")
     if partitions:
         locs = locs.repartition(partitions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsflow.llm.common import saved, table
 
 #: Domains are the languages of the documents; weights are shares of all tokens.
-WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
+WEIGHTS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
 #: Labelled rows that the classifier is learned from, about; words kept per domain.
 FIT_ROWS, MARKERS = 5_000, 150
 #: A text counts as at most so many independent words of evidence, so that mixed texts stay mixed.
@@ -83,7 +83,7 @@ def with_membership(docs: DataFrame, domains: list[str], domain_column: str = "l
 
 
 def fit_rates(members: DataFrame, weights: Mapping[str, float], least: float = 0.0, grow: bool = False,
-              rounds: int = 60, tolerance: float = 1e-4) -> tuple[list[list[float]], list[float]]:
+              rounds: int = 60, tolerance: float = 1e-3) -> tuple[list[list[float]], list[float]]:
     """Steps that give every row of ``members`` (column ``mix``) its rate, and the targets.
 
     Least squares between the expected tokens of each domain and its target,
@@ -92,36 +92,38 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], least: float = 0
     below ``least``. Targets add up to the tokens there are; with ``grow``,
     to the fewest for which no domain has to shrink.
     """
-    names = [f"p{i}" for i in range(len(weights))]
-    flat = saved(members.select(F.col("mix.tokens").alias("n"), *(F.col("mix.share")[i].alias(p) for i, p in enumerate(names))), "mixing")
-    cross = flat.agg(*(F.coalesce(F.sum(F.col("n") * F.col(a) * F.col(b)), F.lit(0.0)).alias(a + b) for a in names for b in names)).first()
-    whole = sum(weights.values())
-    own = [sum(cross[a + b] for b in names) for a in names]
-    shares = [w / whole for w in weights.values()]
+    many = range(len(weights))
+    part = [F.col("share")[i] for i in many]
+    flat = saved(members.select(F.col("mix.tokens").alias("n"), F.col("mix.share").alias("share"), F.lit(1.0).alias("rate")), "mixing")
+    sums = flat.agg(*(F.coalesce(F.sum(F.col("n") * part[i] * part[j]), F.lit(0.0)) for i in many for j in many)).first()
+    cross = [sums[i * len(weights):(i + 1) * len(weights)] for i in many]
+    own = [sum(row) for row in cross]
+    shares = [w / sum(weights.values()) for w in weights.values()]
     total = max((o / s for o, s in zip(own, shares) if s), default=0.0) if grow else sum(own)
     targets = [s * total for s in shares]
-    size = [max(cross[a + a], 1e-9) for a in names]
-    speed = 1 / max(sum(cross[a + b] for b in names) / n for a, n in zip(names, size)) if sum(own) else 0.0
+    size = [max(cross[i][i], 1e-9) for i in many]
+    speed = 1 / max(1e-9, *(o / n for o, n in zip(own, size)))
     steps: list[list[float]] = []
     done, now = 0, own
-    flat = flat.withColumn("rate", F.lit(1.0))
-    for _ in range(rounds):
-        if not total or max(abs(t - x) for t, x in zip(targets, now)) <= tolerance * total:
-            break
+    while total and len(steps) < rounds and max(abs(t - x) for t, x in zip(targets, now)) > tolerance * total:
         steps.append([speed * (t - x) / s for t, x, s in zip(targets, now, size)])
-        if len(steps) - done > 10:
-            flat, done = saved(flat.withColumn("rate", rate(F.col("rate"), names, steps[done:-1], least)), "mixing"), len(steps) - 1
-        rated = flat.select("n", *names, rate(F.col("rate"), names, steps[done:], least).alias("rate"))
-        before, now = now, list(rated.agg(*(F.sum(F.col("n") * F.col("rate") * F.col(p)) for p in names)).first())
-        if max(abs(a - b) for a, b in zip(before, now)) <= tolerance * total / 100:
+        rated = flat.withColumn("rate", rate(F.col("rate"), "share", steps[done:], least))
+        if len(steps) - done == 10:
+            flat = rated = saved(rated, "mixing")
+            done = len(steps)
+        before, now = now, list(rated.agg(*(F.sum(F.col("n") * F.col("rate") * p) for p in part)).first())
+        if max(abs(a - b) for a, b in zip(before, now)) <= tolerance * total / 10:
             break
     return steps, targets
 
 
-def rate(start: Column, shares: list[str | Column], steps: list[list[float]], least: float) -> Column:
-    for step in steps:
-        start = F.greatest(F.lit(least), sum((F.lit(s) * (F.col(p) if isinstance(p, str) else p) for s, p in zip(step, shares)), start))
-    return start
+def rate(start: Column, share: str, steps: list[list[float]], least: float) -> Column:
+    """``start`` after all ``steps``; they are one literal, so that further steps need no new code."""
+    if not steps:
+        return start
+    moves = F.expr(f"array({', '.join('array(' + ', '.join(f'{s!r}D' for s in step) + ')' for step in steps)})")
+    moved = lambda r, step: sum((step[i] * F.col(share)[i] for i in range(len(steps[0]))), r)
+    return F.aggregate(moves, start, lambda r, step: F.greatest(F.lit(least), moved(r, step)))
 
 
 def with_rates(docs: DataFrame, weights: Mapping[str, float], domain_column: str = "lang", text_column: str = "text",
@@ -134,8 +136,7 @@ def with_rates(docs: DataFrame, weights: Mapping[str, float], domain_column: str
     """
     members = with_membership(docs.drop("rate"), list(weights), domain_column, text_column)
     steps, _ = fit_rates(members, weights, least, grow)
-    shares = [F.col("mix.share")[i] for i in range(len(weights))]
-    return members.withColumn("rate", rate(F.lit(1.0), shares, steps, least))
+    return members.withColumn("rate", rate(F.lit(1.0), "mix.share", steps, least))
 
 
 def resampled(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -153,4 +154,4 @@ def document_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps, _ = fit_rates(members, WEIGHTS)
     shares = [F.col("mix.share")[i] for i in range(len(WEIGHTS))]
     return members.select("doc_id", F.col("mix.tokens").cast("long").alias("n_tokens"),
-                          *(s.alias(f"share_{d}") for s, d in zip(shares, WEIGHTS)), rate(F.lit(1.0), shares, steps, 0.0).alias("rate"))
+                          *(s.alias(f"share_{d}") for s, d in zip(shares, WEIGHTS)), rate(F.lit(1.0), "mix.share", steps, 0.0).alias("rate"))

@@ -243,13 +243,14 @@ def repeated_runs(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text",
-                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                   shard_bytes: int = SHARD_BYTES, whole_characters: bool = False) -> DataFrame:
     """Every row of ``docs`` with the bytes of its text that no repeat covers.
 
     A byte goes if a ``length``-byte string over it also starts anywhere else,
     in the same or another text; no copy is spared. The text column is replaced
     by ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
-    runs), as are columns of these names. A cut may fall inside a character.
+    runs), as are columns of these names. A cut may fall inside a
+    character; with ``whole_characters`` what is left of it goes as well.
     NULL texts count as empty; texts shorter than ``length`` stay whole. Each
     repeated row counts as a text of its own, so its long texts go altogether.
     """
@@ -271,6 +272,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
                 runs = batch.column("runs").slice(first, end - first).to_pylist()
                 found = [_cut(data[offsets[i]:offsets[i + 1]], own, length) for i, own in enumerate(runs)]
                 kept, removed, spans = zip(*found)
+                if whole_characters:
+                    kept = [k.decode("utf-8", "ignore").encode() if s else k for k, s in zip(kept, spans)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(first, end - first), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
                      pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["row", *added])

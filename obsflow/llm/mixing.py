@@ -23,6 +23,15 @@ FIT_ROWS, MARKERS = 5_000, 150
 EVIDENCE = 30.0
 
 
+def _computed(docs: DataFrame, name: str, value: Column) -> DataFrame:
+    """``docs`` with a column that is computed once per row.
+
+    A plain projection would be merged with the next ones, and the value
+    computed again wherever they mention it. A generator of one row is not.
+    """
+    return docs.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def _words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
@@ -68,18 +77,17 @@ def with_membership(docs: DataFrame, domains: list[str], domain_column: str = "l
         parts = [(h + 1) / (n + len(domains) + 1) for h in (*own, n - sum(own))]
         logs.append([F.log(F.lit(p)) for p in parts])
         priors.append(((r["rows"] if r else 0) + 1) / (total + len(domains)))
-    words = F.struct(F.size("_words").cast("double").alias("n"), *(h.alias(f"h{i}") for i, h in enumerate(hits("_words"))))
-    counted = docs.drop("mix").withColumn("_words", _words(text_column)).withColumn("_hits", words).drop("_words")
-    n = F.col("_hits.n")
-    own = [F.col(f"_hits.h{i}") for i in range(len(domains))]
+    counted = _computed(docs.drop("mix"), "_words", _words(text_column))
+    counted = _computed(counted, "_hits", F.array(F.size("_words").cast("double"), *hits("_words"))).drop("_words")
+    n, own = F.col("_hits")[0], [F.col("_hits")[i + 1] for i in range(len(domains))]
     rest = n - sum(own, F.lit(0.0))
     scale = F.least(F.lit(1.0), EVIDENCE / F.greatest(n, F.lit(1.0)))
     score = [F.log(F.lit(p)) + scale * sum((h * g for h, g in zip((*own, rest), log)), F.lit(0.0)) for p, log in zip(priors, logs)]
-    scored = counted.withColumn("_scores", F.array(*score))
-    weight = F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores")))
-    scored = scored.withColumn("_weights", weight)
-    sum_ = F.aggregate("_weights", F.lit(0.0), lambda a, b: a + b)
-    return scored.withColumn("mix", F.struct(n.alias("tokens"), F.transform("_weights", lambda w: w / sum_).alias("share"))).drop("_hits", "_scores", "_weights")
+    scored = _computed(counted, "_scores", F.array(*score))
+    weighed = _computed(scored, "_weights", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
+    summed = _computed(weighed, "_sum", F.aggregate("_weights", F.lit(0.0), lambda a, b: a + b))
+    shares = F.struct(n.alias("tokens"), F.transform("_weights", lambda w: w / F.col("_sum")).alias("share"))
+    return _computed(summed, "mix", shares).drop("_hits", "_scores", "_weights", "_sum")
 
 
 def fit_rates(members: DataFrame, weights: Mapping[str, float], least: float = 0.0, grow: bool = False,
@@ -136,7 +144,7 @@ def with_rates(docs: DataFrame, weights: Mapping[str, float], domain_column: str
     """
     members = with_membership(docs.drop("rate"), list(weights), domain_column, text_column)
     steps, _ = fit_rates(members, weights, least, grow)
-    return members.withColumn("rate", rate(F.lit(1.0), "mix.share", steps, least))
+    return _computed(members, "rate", rate(F.lit(1.0), "mix.share", steps, least))
 
 
 def resampled(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -45,10 +45,13 @@ def _gram_hashes(raw: np.ndarray, gram: int) -> np.ndarray:
     return words ^ (words >> np.uint64(31))
 
 
-def stretches(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(first start, number of starts, hash, whether it occurs again inside) of stretches of ``raw``."""
+def stretches(raw: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """(text, first start, number of starts, hash, whether it occurs again inside) of the stretches
+    of consecutive texts; starts count from the beginning of ``raw``.
+    """
     found = []
     gram = min(GRAM, 1 << (length.bit_length() - 1))
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     for first in range(0, len(raw) - length + 1, BLOCK):
         hashes = _gram_hashes(raw[first:first + BLOCK + length - 1], gram)
         low = np.uint64((1 << 20) - 1)
@@ -59,11 +62,13 @@ def stretches(raw: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         if size < width:
             least = np.minimum(least[:size - width], least[width - size:])
         at = (least & low).astype(np.int64)
-        own = hashes[at]
-        begins = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+        own, owner = hashes[at], text[first:first + len(at)]
+        inside = np.arange(first, first + len(at)) + length <= offsets[owner + 1]
+        begins = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (owner[1:] != owner[:-1]) | (inside[1:] != inside[:-1])]))
         ends = np.append(begins[1:], len(own))
-        found.append((begins + first, ends - begins, own[begins], at[begins] != at[ends - 1]))
-    return tuple(map(np.concatenate, zip(*found)))
+        begins, ends = begins[inside[begins]], ends[inside[begins]]
+        found.append((owner[begins], begins + first, ends - begins, own[begins], at[begins] != at[ends - 1]))
+    return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, k) for k in (int, int, int, np.uint64, bool))
 
 
 def _index(docs: DataFrame, length: int) -> DataFrame:
@@ -71,18 +76,15 @@ def _index(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_groups(batch, "text", 4 << 20):
-                raw = np.frombuffer(data, np.uint8)
-                for i in np.flatnonzero(np.diff(offsets) >= length).tolist():
-                    base = int(offsets[i])
-                    starts, sizes, grams, again = stretches(raw[base:offsets[i + 1]], length)
-                    ends = (starts + sizes + length - 1 + base).tolist()
-                    pieces = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip((starts + base).tolist(), ends)]
-                    same = [pa.array([batch.column(c)[first + i].as_py()] * len(starts), pa.int64()) for c in ("id", "check")]
-                    yield pa.RecordBatch.from_arrays(
-                        [*same, pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(grams.view(np.int64)),
-                         pa.array(np.array(pieces, np.uint64).view(np.int64)), pa.array(again)],
-                        ["id", "check", "start", "size", "gram", "piece", "again"])
+            for row, end, data, offsets in text_groups(batch, "text", 2 << 20):
+                texts, starts, sizes, grams, again = stretches(np.frombuffer(data, np.uint8), offsets, length)
+                ends = (starts + sizes + length - 1).tolist()
+                pieces = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)]
+                same = [batch.column(c).slice(row, end - row).take(pa.array(texts)) for c in ("id", "check")]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array((starts - offsets[texts]).astype(np.int32)), pa.array(sizes.astype(np.int32)), pa.array(grams.view(np.int64)),
+                     pa.array(np.array(pieces, np.uint64).view(np.int64)), pa.array(again)],
+                    ["id", "check", "start", "size", "gram", "piece", "again"])
 
     return docs.mapInArrow(run, "id long, check long, start int, size int, gram long, piece long, again boolean")
 
@@ -119,8 +121,24 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         size += ahead
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+#: Pairs that are compared one after another, each in long steps.
+FEW = 32
+
+
+def _match(text: np.ndarray, a: int, b: int) -> int:
+    """Length of the common prefix of two positions."""
+    done, step = 0, 256
+    while (size := min(step, len(text) - max(a, b) - done)) > 0:
+        differ = text[a + done:a + done + size] != text[b + done:b + done + size]
+        if differ.any():
+            return done + int(differ.argmax())
+        done, step = done + size, step * 2
+    return done
+
+
+def common_prefixes(text: np.ndarray, order: np.ndarray, wanted: np.ndarray, enough: int) -> np.ndarray:
     """Length of the common prefix of positions and the one sorted before them, by Kasai's rule; zero unless ``wanted``.
+    A longer one may be given as any length from ``enough`` on.
 
     If a position's neighbour in ``order`` is one further than that of the
     position before it, their common prefix is one byte shorter. So only the
@@ -134,17 +152,20 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, wanted: np.ndarray) ->
     words = np.ndarray((len(text),), "<u8", np.concatenate([text, np.zeros(8, np.uint8)]).tobytes(), strides=(1,))
     shared = np.zeros(len(text), np.int64)
     fresh = np.flatnonzero(heads & (before >= 0))
-    left = shared
+    left, most = shared, np.zeros(len(text), np.int64)
     while len(fresh):
-        going = fresh
-        while len(going):
+        going, firsts = fresh, np.flatnonzero(heads)
+        most[firsts] = np.diff(np.append(firsts, len(text))) + enough
+        while len(going) > FEW:
             a, b = going + shared[going], before[going] + shared[going]
             inside = np.maximum(a, b) < len(text)
             going, a, b = going[inside], a[inside], b[inside]
             differ = words[a] ^ words[b]
             lowest = differ & (~differ + np.uint64(1))
             shared[going] += np.where(differ == 0, 8, np.log2(np.maximum(lowest, np.uint64(1)).astype(float)).astype(np.int64) // 8)
-            going = going[differ == 0]
+            going = going[(differ == 0) & (shared[going] < most[going])]
+        for at in going.tolist():
+            shared[at] += _match(text, at + int(shared[at]), int(before[at] + shared[at]))
         head = np.maximum.accumulate(np.where(heads, place, 0))
         left = shared[head] - (place - head)
         fresh = np.flatnonzero((left == -1) & (before >= 0))
@@ -155,7 +176,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, wanted: np.ndarray) ->
 def repeated_positions(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Those of the allowed ``starts`` whose ``length`` bytes also begin at another allowed start."""
     order, tied = suffix_order(text, length)
-    group = np.cumsum(common_prefixes(text, order, tied)[order] < length)
+    group = np.cumsum(common_prefixes(text, order, tied, length)[order] < length)
     allowed = starts[order]
     times = np.bincount(group[allowed], minlength=group[-1] + 1 if len(group) else 0)
     return np.sort(order[allowed & (times[group] > 1)])

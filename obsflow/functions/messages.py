@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.session import prepare
+
 READING_KEYS = ["city", "observed_at", "temperature_c", "humidity_pct",
                 "wind_speed_kmh", "weather_code"]
 NUMBER_KEYS = ["temperature_c", "humidity_pct", "wind_speed_kmh"]
@@ -24,7 +26,7 @@ BAD_VALUE = "bad_value"
 BAD_TIME = "bad_time"
 
 # Time text: a date, then T or one space, then hours and minutes, optional seconds.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -43,15 +45,12 @@ def is_json(text: Column, parsed: Column) -> Column:
     words are replaced by 0 for it (a replacement inside a string keeps the
     string valid).
     """
-    strict = F.try_parse_json(F.regexp_replace(text, r"(-?Infinity|NaN)", "0"))
-    # Both parsers stop after the first complete value; a container must
-    # also be where the text ends.
-    kind = F.schema_of_variant(parsed)
-    tail = F.rtrim(text)
-    ends_ok = (F.when(kind.startswith("OBJECT"), tail.endswith("}"))
-               .when(kind.startswith("ARRAY"), tail.endswith("]"))
-               .otherwise(F.lit(True)))
-    return parsed.isNotNull() & strict.isNotNull() & ends_ok
+    strict = F.regexp_replace(text, r"(-?Infinity|NaN)", "0")
+    # The parser stops after the first complete value. Only a text that is one
+    # value stays well-formed both as the item of an array and of an object.
+    item = F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), strict, F.lit("}")))
+    return parsed.isNotNull() & item.isNotNull() & member.isNotNull()
 
 
 def _field(parsed: Column, key: str) -> Column:
@@ -93,6 +92,7 @@ def with_checks(df: DataFrame, text: str = "value", parsed: str = "_parsed") ->
     each message is parsed and inspected once.
     """
     t = F.col(text)
+    prepare(df.sparkSession)
     out = (df.withColumn(parsed, parse_lenient(t))
            .withColumn("_json_ok", is_json(t, F.col(parsed)))
            .withColumn("_kind", _kind(F.col(parsed))))

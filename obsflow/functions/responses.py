@@ -19,7 +19,7 @@ CURRENT_FIELDS = {
     "relative_humidity_2m": "humidity_pct",
     "wind_speed_10m": "wind_speed_kmh",
 }
-RESPONSE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+RESPONSE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 
 HTTP_ERROR = "http_error"
 TIMEOUT = "timeout"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.functions import messages as M
 from obsflow.functions import responses as R
 from obsflow.functions.timefeatures import seconds_between, utc_wall_clock
+from obsflow.session import prepare
 
 DECODED = ["city", "observed_at", "temperature_c", "humidity_pct", "wind_speed_kmh", "weather_code"]
 
@@ -50,6 +51,7 @@ def duplicate_messages(topic: DataFrame) -> DataFrame:
 
 
 def response_checks(responses: DataFrame) -> DataFrame:
+    prepare(responses.sparkSession)
     return responses.withColumn("reason", R.body_reason(F.col("status_code"), F.col("body")))
 
 

@@ -9,6 +9,7 @@ incremental merge rewrites only the buckets of the cities a batch touches
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow.functions import messages as M
-from obsflow.functions.timefeatures import load_time
 from obsflow.operators import messages as msg
 from obsflow.plans import cleaning
 from obsflow.schemas import CLEANED_COLUMNS, RAW, RAW_COLUMNS, READINGS_TOPIC
@@ -35,37 +35,42 @@ def read_raw_sources(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(RAW).parquet(*paths).select(*RAW_COLUMNS)
 
 
-def accepted_readings(responses: DataFrame) -> DataFrame:
-    """Usable responses as raw rows stamped with this run's load time."""
+def accepted_readings(responses: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Usable responses as raw rows stamped with their load time."""
     flat = msg.flatten(responses)
     return flat.select(*[F.col(c) for c in ["city", "observed_at", "temperature_c", "humidity_pct",
                                             "wind_speed_kmh", "weather_code"]],
-                       load_time().alias("ingested_at"),
+                       F.lit(str(loaded_at)).cast("timestamp_ntz").alias("ingested_at"),
                        F.lit(None).cast("int").alias("topic_partition"),
                        F.lit(None).cast("long").alias("topic_offset"))
 
 
 def ingest_direct(spark: SparkSession, responses: DataFrame, raw_path: str,
-                  reject_path: str) -> str:
+                  reject_path: str) -> dt.datetime:
     """Append usable responses to raw (created if absent); write the rest as rejects.
 
     The responses are read once: checked rows are cached so the append and
-    the reject write see the same evaluation.  Returns the folder of this
-    append (a new sub-folder of raw), so callers can read exactly what was
-    added.
+    the reject write see the same evaluation.  Rows are appended beside those
+    of the stream drain, so one read of ``raw_path`` has both.  Returns the
+    load time of this run, by which ``directly_loaded`` finds its rows.
     """
     tables.create_raw_table(spark, raw_path)
     checked = msg.response_checks(responses).persist()
     try:
-        batch_dir = f"{raw_path}/load={uuid.uuid4().hex}"
-        rows = accepted_readings(checked.where(F.col("reason").isNull()).drop("reason"))
-        tables.append_raw(rows, batch_dir)
+        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = accepted_readings(checked.where(F.col("reason").isNull()).drop("reason"), loaded_at)
+        tables.append_raw(rows, raw_path)
         (checked.where(F.col("reason").isNotNull())
          .select("response_id", "location_id", "city", "requested_at", "status_code", "reason")
          .write.mode("append").parquet(reject_path))
     finally:
         checked.unpersist()
-    return batch_dir
+    return loaded_at
+
+
+def directly_loaded(raw: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """The rows that one run of ``ingest_direct`` appended."""
+    return raw.where((F.col("ingested_at") == F.lit(str(loaded_at)).cast("timestamp_ntz")) & F.col("topic_partition").isNull())
 
 
 def reading_messages(responses: DataFrame) -> DataFrame:

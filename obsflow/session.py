@@ -19,7 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and enable adaptive execution."""
+    """Pin the session to UTC, enable adaptive execution, and accept JSON that repeats a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -68,6 +69,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def files_state(spark: SparkSession, files: list[str]) -> tuple:
+    """Name, size and time of change of each file, to notice that a table has changed."""
+    found = []
+    for name in sorted(files):
+        fs, p = _fs_path(spark, name)
+        status = fs.getFileStatus(p)
+        found.append((name, status.getLen(), status.getModificationTime()))
+    return tuple(found)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

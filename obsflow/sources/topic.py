@@ -9,11 +9,11 @@ Kafka source and sink (the connector must be on the classpath) and decode
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.schemas import READINGS_TOPIC, TOPIC
-from obsflow.session import is_file
+from obsflow.session import is_file, path_exists
 
 
 def _stream_path(spark: SparkSession, location: str) -> str:
@@ -55,32 +55,23 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
 
 
 def publish(messages: DataFrame, location: str, topic: str = READINGS_TOPIC,
-            fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+            fmt: str = "parquet", options: dict[str, str] | None = None, partitions: int = 12) -> None:
     """Append unkeyed messages (a ``value`` column) to the topic and wait for delivery.
 
     The write is synchronous: it returns once every record is stored and
-    raises if any write fails.  Offline, each publish assigns partitions by
-    hash of the value and offsets after the highest stored offset of each
-    partition, as a broker would.
+    raises if any write fails.  In a stored topic the messages are dealt to
+    ``partitions`` by a hash of their value, with offsets above all that are
+    stored; offsets may skip numbers.
     """
     if fmt == "kafka":
         (messages.select(F.col("value").cast("string"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
         return
-    spark = messages.sparkSession
-    partitions = 12
-    try:
-        existing = read_topic(spark, location).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("_base"))
-    except Exception:
-        existing = spark.createDataFrame([], "partition int, _base long")
-    p = F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int")
-    staged = messages.select("value").withColumn("partition", p)
-    w = Window.partitionBy("partition").orderBy("value")
-    records = (staged.withColumn("_n", F.row_number().over(w) - 1)
-               .join(F.broadcast(existing), "partition", "left")
-               .select(F.lit(topic).alias("topic"), "partition",
-                       (F.coalesce("_base", F.lit(0)) + F.col("_n")).alias("offset"),
-                       F.lit(None).cast("string").alias("key"), "value",
-                       F.current_timestamp().alias("published_at")))
+    spark, first = messages.sparkSession, 0
+    if path_exists(spark, location):
+        first = read_topic(spark, location).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+    records = messages.select(
+        F.lit(topic).alias("topic"), F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + first).alias("offset"), F.lit(None).cast("string").alias("key"), "value",
+        F.current_timestamp().alias("published_at"))
     records.write.mode("append").parquet(location)

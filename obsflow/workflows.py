@@ -35,15 +35,16 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 # Service and topic -------------------------------------------------------
 
-def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_current(spark: SparkSession, data_dir: str, parallel: int | None = None) -> DataFrame:
     """Request current conditions for every registered location and land the answers.
 
-    One request per location with a 10-second timeout, spread over tasks;
+    One request per location with a 10-second timeout, spread over ``parallel``
+    tasks, by default as many as the session has shuffle partitions;
     failures are rows with a NULL status.  The answers are written once and
     returned read back, so later steps never call the service again.
     """
     locations = _read(spark, data_dir, "locations")
-    n = max(1, min(64, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n = parallel or int(spark.conf.get("spark.sql.shuffle.partitions"))
     landed = session.run_dir(spark, "fetch") + "/responses"
     service.fetch_current(locations, partitions=n).write.parquet(landed)
     return spark.read.parquet(landed)
@@ -61,8 +62,8 @@ def ingest_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append usable landed responses to a raw table, bypassing the topic."""
     responses = _read(spark, data_dir, "api_responses")
     base = session.run_dir(spark, "ingest_direct")
-    batch = ingestion.ingest_direct(spark, responses, f"{base}/raw", f"{base}/rejects")
-    return spark.read.schema(RAW).parquet(batch).select(*RAW_COLUMNS)
+    loaded_at = ingestion.ingest_direct(spark, responses, f"{base}/raw", f"{base}/rejects")
+    return ingestion.directly_loaded(ingestion.read_raw_sources(spark, [f"{base}/raw"]), loaded_at)
 
 
 def _drain(spark: SparkSession, data_dir: str, name: str, **kw) -> tuple[str, drain.DrainRun]:
@@ -217,10 +218,11 @@ def compact_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, data_dir: str, order: str = "series") -> modelling.Trained:
     session.prepare(spark)
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), order)
+    raw = tables.read_raw(spark, data_dir)
+    key = (spark.sparkContext.applicationId, session.files_state(spark, raw.inputFiles()), order)
     if key not in _TRAINED:
         path = session.run_dir(spark, "model") + "/forest"
-        _TRAINED[key] = modelling.train(tables.read_raw(spark, data_dir), path, order)
+        _TRAINED[key] = modelling.train(raw, path, order)
     return _TRAINED[key]
 
 

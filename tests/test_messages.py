@@ -35,6 +35,13 @@ CASES = [
     (GOOD.replace("2026-08-01T12:15", "2026-08-01"), "bad_time"),
     (GOOD.replace('"City"', '"city"').replace('"city"', '"City"'), "missing_keys"),
     (GOOD + " trailing", "invalid_json"),
+    (GOOD + GOOD, "invalid_json"),
+    (GOOD + " junk}", "invalid_json"),
+    ("12 oops", "invalid_json"),
+    (GOOD + "\n", None),
+    (GOOD + "\t", None),
+    (GOOD.replace("}", ', "city": "A"}'), None),
+    (GOOD.replace("12:15", "12:15\\n"), "bad_time"),
 ]
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from obsflow import catalog, workflows
 from obsflow.operators import messages as msg
-from obsflow.plans import cleaning
+from obsflow.plans import cleaning, ingestion
 from obsflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS
-from obsflow.sources import tables
+from obsflow.sources import tables, topic
+from obsflow.streaming import drain
 
 from .conftest import assert_same_rows, folder, normalise
 
@@ -76,3 +77,29 @@ def test_refresh_cycle_keeps_existing_copies(spark, data_dir):
     # Keys present before keep their existing (earliest) copy.
     joined = before.alias("b").join(cleaned.alias("a"), ["city", "observed_at"])
     assert joined.where(~F.col("a.ingested_at").eqNullSafe(F.col("b.ingested_at"))).count() == 0
+
+
+def test_direct_and_streamed_rows_share_the_raw_table(spark, data_dir, tmp_path):
+    responses = spark.read.parquet(f"{data_dir}/api_responses.parquet")
+    for order in ("direct first", "stream first"):
+        raw = str(tmp_path / order.replace(" ", "_"))
+        steps = [lambda: ingestion.ingest_direct(spark, responses, raw, f"{raw}_rejects"),
+                 lambda: drain.drain_topic(spark, f"{data_dir}/topic_messages.parquet", raw, f"{raw}_checkpoint",
+                                           reject_path=f"{raw}_topic_rejects")]
+        results = [step() for step in (steps if order == "direct first" else steps[::-1])]
+        loaded_at = results[0 if order == "direct first" else 1]
+        rows = ingestion.read_raw_sources(spark, [raw])
+        direct, streamed = rows.where("topic_partition is null").count(), rows.where("topic_partition is not null").count()
+        assert direct == ingestion.directly_loaded(rows, loaded_at).count() > 0
+        assert streamed > 0
+
+
+def test_published_values_follow_the_stored_topic(spark, data_dir, tmp_path):
+    responses = spark.read.parquet(f"{data_dir}/api_responses.parquet")
+    expected = sorted(r["value"] for r in ingestion.reading_messages(responses).collect())
+    location = str(tmp_path / "topic")
+    for times in (1, 2):
+        ingestion.publish_readings(responses, location)
+        stored = topic.read_topic(spark, location)
+        assert sorted(r["value"] for r in stored.collect()) == sorted(expected * times)
+        assert stored.select("partition", "offset").distinct().count() == len(expected) * times

@@ -119,13 +119,13 @@ def upsert_cleaned(spark: SparkSession, raw_paths: list[str], batch_path: str,
     touched = touched_cities(batch)
     history = read_raw_sources(spark, raw_paths).unionByName(batch.select(*RAW_COLUMNS))
     # NULL city is a series of its own, so the semi-join compares NULL-safely.
-    scope = history.join(F.broadcast(touched), history["city"].eqNullSafe(touched["city"]),
+    scope = history.join(touched, history["city"].eqNullSafe(touched["city"]),
                          "left_semi")
     rebuilt = bucketed_cleaned(cleaning.cleaned_frame(scope))
     buckets = rebuilt.select("city_bucket").distinct()
     existing = spark.read.parquet(cleaned_path)
     carried = (existing.join(F.broadcast(buckets), "city_bucket", "left_semi")
-               .join(F.broadcast(touched), existing["city"].eqNullSafe(touched["city"]),
+               .join(touched, existing["city"].eqNullSafe(touched["city"]),
                      "left_anti"))
     staged = rebuilt.unionByName(carried.select(*rebuilt.columns))
     staged.write.mode("overwrite").partitionBy("city_bucket").parquet(staging_path)
@@ -164,7 +164,7 @@ def change_feed(before: DataFrame, after: DataFrame, touched: DataFrame) -> Data
     before the join.
     """
     def scope(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(touched), df["city"].eqNullSafe(touched["city"]), "left_semi")
+        return df.join(touched, df["city"].eqNullSafe(touched["city"]), "left_semi")
 
     a, b = scope(after).alias("a"), scope(before).alias("b")
     cond = F.col("a.city").eqNullSafe(F.col("b.city")) & F.col("a.observed_at").eqNullSafe(

@@ -18,8 +18,9 @@ from obsflow.operators import messages as msg
 from obsflow.operators import registry, reports
 from obsflow.operators.dedupe import keep_earliest
 from obsflow.plans import cleaning, features
-from obsflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS
-from obsflow.sources import tables
+from obsflow.schemas import RAW_COLUMNS
+from obsflow.sources import cleaned as stored
+from obsflow.sources import positions, tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     path = session.run_dir(spark, "cleaned") + "/weather_observations_cleaned"
     result = cleaning.run_clean(raw, path)
-    out = spark.read.parquet(path).select(*CLEANED_COLUMNS)
+    out = stored.read(spark, path)
     out.clean_result = result
     return out
 
@@ -213,13 +214,13 @@ def hour_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split by position in city-then-time order."""
     f = features.engineer(_raw(spark, data_dir))
-    return features.split(f, "series").select("city", "observed_at", "split", "complete")
+    return features.split(f, "series", columns=["city", "observed_at"]).select("city", "observed_at", "split", "complete")
 
 
 def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split by position in time-then-city order."""
     f = features.engineer(_raw(spark, data_dir))
-    return features.split(f, "time").select("city", "observed_at", "split", "complete")
+    return features.split(f, "time", columns=["city", "observed_at"]).select("city", "observed_at", "split", "complete")
 
 
 def _scored_test(spark: SparkSession, data_dir: str, order: str = "series") -> DataFrame:
@@ -268,6 +269,11 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(*[F.max(c).cast("long").alias(c) for c in cols]))
 
 
+def rolling_mean_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the mean temperature of the last three hours at each reading."""
+    return cleaning.rolling_mean_by_time(_raw(spark, data_dir))
+
+
 # Registry ----------------------------------------------------------------
 
 def registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +296,12 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.city_name_variants(_raw(spark, data_dir), _table(spark, data_dir, "locations"))
 
 
+def merge_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned table with misspelt cities repaired first, so that each place has one series."""
+    raw = registry.with_registered_names(_raw(spark, data_dir), _table(spark, data_dir, "locations"))
+    return cleaning.cleaned_frame(raw)
+
+
 # Topic and service -------------------------------------------------------
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,6 +319,11 @@ def message_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.message_lag_stats(_table(spark, data_dir, "topic_messages"))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reader group and partition: unread messages and since when."""
+    return positions.lag(_table(spark, data_dir, "consumer_offsets"), _table(spark, data_dir, "topic_messages"))
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message values published at more than one topic position."""
     return msg.duplicate_messages(_table(spark, data_dir, "topic_messages"))

@@ -302,6 +302,39 @@ SELECT value, count(*) AS copies,
 FROM topic_messages GROUP BY value HAVING count(*) >= 2
 """
 
+UNREAD_MESSAGES = """
+WITH readers AS (
+  SELECT group_id, topic, partition FROM consumer_offsets
+  UNION
+  SELECT o.group_id, o.topic, m.partition FROM consumer_offsets o JOIN topic_messages m USING (topic)),
+reached AS (SELECT group_id, topic, partition, max(committed_offset) AS committed_offset
+       FROM readers LEFT JOIN consumer_offsets USING (group_id, topic, partition) GROUP BY ALL)
+SELECT a.group_id, a.topic, a.partition, a.committed_offset, count(m.topic) AS unread_messages,
+       min(m.published_at) AS oldest_unread_at
+FROM reached a LEFT JOIN topic_messages m
+  ON m.topic = a.topic AND m.partition = a.partition AND m."offset" >= coalesce(a.committed_offset, -1)
+GROUP BY ALL
+"""
+
+MEANS_OF_THREE_HOURS = f"""
+SELECT city, observed_at, temperature_c, count(*) OVER recent AS window_readings,
+       avg(temperature_c) OVER recent AS temp_window_avg_c
+FROM ({CLEANED_READINGS})
+WHERE city IS NOT NULL AND observed_at IS NOT NULL
+WINDOW recent AS (PARTITION BY city ORDER BY observed_at
+                  RANGE BETWEEN INTERVAL '10799.999999 seconds' PRECEDING AND CURRENT ROW)
+"""
+
+CLEANED_WITH_REPAIRED_CITIES = f"""
+WITH registered AS (SELECT lower(trim(nfc_normalize(city))) AS norm, min(city) AS repaired
+                    FROM locations GROUP BY norm HAVING count(DISTINCT city) = 1),
+repaired_readings AS (
+  SELECT o.* REPLACE (CASE WHEN o.city IN (SELECT city FROM locations WHERE city IS NOT NULL) THEN o.city
+                           ELSE coalesce(r.repaired, o.city) END AS city)
+  FROM weather_observations o LEFT JOIN registered r ON lower(trim(nfc_normalize(o.city))) = r.norm)
+{CLEANED_READINGS.replace("weather_observations", "repaired_readings").replace("WITH kept", ", kept", 1).strip()}
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_earliest": EARLIEST_COPIES,
@@ -334,4 +367,7 @@ BY_JOB = {
     "location_activity": LOCATION_READINGS,
     "unknown_city_readings": UNREGISTERED_CITIES,
     "duplicate_messages": REPEATED_VALUES,
+    "consumer_lag": UNREAD_MESSAGES,
+    "rolling_mean_by_time": MEANS_OF_THREE_HOURS,
+    "merge_city_spellings": CLEANED_WITH_REPAIRED_CITIES,
 }

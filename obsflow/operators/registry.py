@@ -47,9 +47,9 @@ def unknown_city_readings(raw: DataFrame, locations: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
-    """NFC form, outer white space stripped, Unicode default lower case."""
+    """NFC form, outer white space stripped, each character in its default lower case."""
     return names.map(lambda s: None if s is None else
-                     unicodedata.normalize("NFC", s).strip().lower())
+                     "".join(c.lower() for c in unicodedata.normalize("NFC", s).strip()))
 
 
 def city_name_variants(raw: DataFrame, locations: DataFrame) -> DataFrame:
@@ -67,3 +67,15 @@ def city_name_variants(raw: DataFrame, locations: DataFrame) -> DataFrame:
     return (raw_cities.withColumn("_norm", normalise_name("city"))
             .join(reg_norm, "_norm")
             .select(F.col("city").alias("raw_city"), "registered_city", "raw_rows"))
+
+
+def with_registered_names(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Raw rows with misspelt cities replaced by the registered city they can only mean.
+
+    A city that would match several registered ones stays as it is.
+    """
+    repairs = (city_name_variants(raw, locations).groupBy("raw_city")
+               .agg(F.min("registered_city").alias("_repaired"), F.count(F.lit(1)).alias("_matches"))
+               .where("_matches = 1").select(F.col("raw_city").alias("city"), "_repaired"))
+    return (raw.join(repairs, "city", "left")
+            .withColumn("city", F.coalesce("_repaired", "city")).select(*raw.columns))

@@ -10,12 +10,10 @@ and only the edge rows of each segment - its last ``lags`` and first
 however many empty segments lie between.  The work per task is bounded by
 one key's segment, not by its whole history.
 
-The edge rows are picked before any shuffle: ``dense_rank() <= k`` per
-segment lets Spark keep only the k extreme order values of every segment in
-each map task (a partial group limit), so the edge branch moves a few rows
-per segment rather than the data.  Inputs may still hold several copies of
-an order value; ``prepare`` turns copies into the one row kept, and it is
-applied the same way to the full rows and to the edge rows.
+The rows are shuffled once, on columns that are never NULL: the key as text,
+whether it is NULL, and the segment.  Removing copies, the windows and the
+join with the edge rows all use these columns with plain equality, so that
+partitioning serves every step.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
+_BEFORE_ALL = -(1 << 63)
 
 
 def segment_of(ts: Column, seconds: int = DAY_SECONDS) -> Column:
@@ -34,90 +33,81 @@ def segment_of(ts: Column, seconds: int = DAY_SECONDS) -> Column:
     return F.floor(epoch / F.lit(seconds)).cast("long")
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
-
-
 def with_neighbours(source: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
                     lags: int = 2, leads: int = 1,
-                    prepare: Callable[[DataFrame], DataFrame] = _identity,
+                    prepare: Callable[[DataFrame, list[str]], DataFrame] | None = None,
                     segment_seconds: int = DAY_SECONDS) -> DataFrame:
-    """``prepare(source)`` with the ``values`` of the previous ``lags`` and next ``leads`` rows.
-
-    After ``prepare``, ``(keys, order)`` must be unique; ``prepare`` may only
-    drop or rewrite rows within one ``(keys, order)`` value.  For ``j`` in
-    ``1..lags`` the struct column ``_prev{j}`` holds the values of the j-th
-    row before, NULL when there is none; ``_next{j}`` likewise after.  A NULL
-    ``order`` value sorts first.  Key columns compare with NULL equal to NULL.
+    """``source`` with the ``values`` of the previous ``lags`` and next ``leads`` rows.
+
+    ``(keys, order)`` must be unique, if need be after ``prepare``: it gets
+    the shuffled rows and the columns they are partitioned on, and may drop or
+    rewrite rows within one ``(keys, order)`` value.  For ``j`` in ``1..lags``
+    the struct column ``_prev{j}`` holds the values of the j-th row before,
+    NULL when there is none; ``_next{j}`` likewise after.  A NULL ``order``
+    value sorts first.  Key columns compare with NULL equal to NULL.
     """
-    keys = list(keys)
-    seg_keys = keys + ["_seg"]
-    src = source.withColumn("_seg", segment_of(F.col(order), segment_seconds))
-
-    # Full rows: one exchange on (keys, segment), then in-segment windows.
-    rows = prepare(src.repartition(*seg_keys)).withColumn(
-        "_val", F.struct(*[F.col(c) for c in values]))
-    w_seg = Window.partitionBy(*seg_keys).orderBy(F.col(order).asc_nulls_first())
-    rows = (rows.withColumn("_pos", F.row_number().over(w_seg))
-            .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*seg_keys))))
+    series = []
+    rows = source
+    for i, k in enumerate(keys):
+        rows = (rows.withColumn(f"_key{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+                .withColumn(f"_null{i}", F.col(k).isNull()))
+        series += [f"_key{i}", f"_null{i}"]
+    segment = series + ["_seg"]
+    rows = rows.withColumn("_seg", F.coalesce(segment_of(F.col(order), segment_seconds), F.lit(_BEFORE_ALL)))
+    rows = rows.repartition(*segment)
+    if prepare is not None:
+        rows = prepare(rows, segment)
+
+    in_order = Window.partitionBy(*segment).orderBy(F.col(order).asc_nulls_first())
+    rows = rows.withColumn("_val", F.struct(*values)).withColumn("_pos", F.row_number().over(in_order))
     for j in range(1, lags + 1):
-        rows = rows.withColumn(f"_inprev{j}", F.lag("_val", j).over(w_seg))
+        rows = rows.withColumn(f"_inprev{j}", F.lag("_val", j).over(in_order))
     for j in range(1, leads + 1):
-        rows = rows.withColumn(f"_innext{j}", F.lead("_val", j).over(w_seg))
-
-    # Edge rows: the last `lags` and first `leads` order values per segment.
-    def edge(k: int, descending: bool, name: str) -> DataFrame:
-        o = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_first()
-        w = Window.partitionBy(*seg_keys).orderBy(o)
-        picked = src.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
-        kept = prepare(picked.drop("_rank"))
-        kept = kept.withColumn("_r", F.row_number().over(w))
-        return (kept.groupBy(*seg_keys)
-                .agg(F.array_sort(F.collect_list(
-                    F.struct((-F.col("_r") if descending else F.col("_r")).alias("_o"),
-                             F.struct(*[F.col(c) for c in values]).alias("_val"))))
-                    .alias(name)))
-
-    parts = []
-    if lags:
-        parts.append(edge(lags, True, "_tail"))
-    if leads:
-        parts.append(edge(leads, False, "_head"))
-    edges = parts[0]
-    if len(parts) > 1:
-        edges = (parts[0].unionByName(parts[1], allowMissingColumns=True)
-                 .groupBy(*seg_keys)
-                 .agg(F.first("_tail", ignorenulls=True).alias("_tail"),
-                      F.first("_head", ignorenulls=True).alias("_head")))
+        rows = rows.withColumn(f"_innext{j}", F.lead("_val", j).over(in_order))
+    rows = rows.withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*segment)))
+    pos, cnt = F.col("_pos"), F.col("_cnt")
+
+    # Grouping by the keys too changes no group; it keeps both uses of the
+    # shuffled rows alike in their columns, so that Spark shuffles them once.
+    last, first = pos > cnt - lags, pos <= leads
+    placed = F.struct("_pos", "_val")
+    edges = (rows.where(last | first).groupBy(*segment, *keys)
+             .agg(F.array_sort(F.collect_list(F.when(last, placed))).alias("_tail"),
+                  F.array_sort(F.collect_list(F.when(first, placed))).alias("_head")))
     # Every segment holds at least one row, so the `lags` segments before one
     # hold its `lags` predecessors (and likewise for successors).
-    w_ctx = Window.partitionBy(*keys).orderBy(F.col("_seg").asc_nulls_first())
-    ctx_cols = [F.col(k).alias(f"_k{k}") for k in seg_keys]
+    by_segment = Window.partitionBy(*series).orderBy("_seg")
+    around = []
     if lags:
-        before = F.flatten(F.collect_list("_tail").over(w_ctx.rowsBetween(-lags, -1)))
-        ctx_cols.append(F.transform(before, lambda e: e["_val"]).alias("_before"))
+        around.append(F.flatten(F.collect_list("_tail").over(by_segment.rowsBetween(-lags, -1))).alias("_before"))
     if leads:
-        after = F.flatten(F.collect_list("_head").over(w_ctx.rowsBetween(1, leads)))
-        ctx_cols.append(F.transform(after, lambda e: e["_val"]).alias("_after"))
-    ctx = edges.select(*ctx_cols)
-    cond = None
-    for k in seg_keys:
-        c = rows[k].eqNullSafe(ctx[f"_k{k}"])
-        cond = c if cond is None else cond & c
-    out = rows.join(ctx, cond, "left")
+        around.append(F.flatten(F.collect_list("_head").over(by_segment.rowsBetween(1, leads))).alias("_after"))
+
+    out = rows.join(edges.select(*segment, *around), segment, "left")
 
-    pos, cnt = F.col("_pos"), F.col("_cnt")
     for j in range(1, lags + 1):
         # The j-th predecessor of the row at position p <= j lies (j - p)
         # places before the end of the preceding segments' tail.
-        n_before = F.size("_before")
-        idx = n_before - (F.lit(j) - pos)
-        from_before = F.when(idx >= 1, F.element_at("_before", idx.cast("int")))
-        out = out.withColumn(f"_prev{j}", F.when(pos > j, F.col(f"_inprev{j}")).otherwise(from_before))
+        idx = F.size("_before") - (F.lit(j) - pos)
+        outside = F.when(idx >= 1, F.element_at("_before", idx.cast("int"))["_val"])
+        out = out.withColumn(f"_prev{j}", F.when(pos > j, F.col(f"_inprev{j}")).otherwise(outside))
     for j in range(1, leads + 1):
         idx = pos + F.lit(j) - cnt
-        from_after = F.when(idx <= F.size("_after"), F.element_at("_after", idx.cast("int")))
-        out = out.withColumn(f"_next{j}", F.when(pos + j <= cnt, F.col(f"_innext{j}")).otherwise(from_after))
-    drop = ["_seg", "_val", "_pos", "_cnt", "_before", "_after"] + [f"_k{k}" for k in seg_keys]
-    drop += [f"_inprev{j}" for j in range(1, lags + 1)] + [f"_innext{j}" for j in range(1, leads + 1)]
-    return out.drop(*[d for d in drop if d in out.columns])
+        outside = F.when(idx <= F.size("_after"), F.element_at("_after", idx.cast("int"))["_val"])
+        out = out.withColumn(f"_next{j}", F.when(pos + j <= cnt, F.col(f"_innext{j}")).otherwise(outside))
+    return out.drop(*segment, "_val", "_pos", "_cnt", "_before", "_after",
+                    *[f"_inprev{j}" for j in range(1, lags + 1)], *[f"_innext{j}" for j in range(1, leads + 1)])
+
+
+def with_segments_in_reach(rows: DataFrame, order: str, reach_seconds: int,
+                           segment_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Rows with ``_seg``, each once for every segment that a window of ``reach_seconds`` behind may need it in.
+
+    ``_own`` is true for a row in its own segment.  Windows over time can then
+    run per key and segment; afterwards only own rows count.
+    """
+    ts = F.col(order)
+    own = segment_of(ts, segment_seconds)
+    last = segment_of(ts + F.make_dt_interval(secs=F.lit(reach_seconds)), segment_seconds)
+    return (rows.withColumn("_seg", F.explode(F.sequence(own, last)))
+            .withColumn("_own", F.col("_seg") == own))

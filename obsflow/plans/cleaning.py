@@ -2,29 +2,29 @@
 
 Keep each reading's earliest copy, decode its condition code and add the
 three-reading rolling mean temperature.  The raw rows are hash-partitioned
-once on (city, day of observation); the deduplication window and the series
-windows all run on that partitioning, so the rebuild shuffles the data once
-(plus a few edge rows per city and day, see ``operators.series``).
+once on (city, day of observation); the deduplication window, the series
+windows and the join with the edge rows of each day all run on that
+partitioning, so the rebuild shuffles the data once (see ``operators.series``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.codes import describe_code
 from obsflow.operators.dedupe import keep_earliest
-from obsflow.operators.series import DAY_SECONDS, with_neighbours
+from obsflow.operators.series import DAY_SECONDS, with_neighbours, with_segments_in_reach
 from obsflow.schemas import CLEANED_COLUMNS
-from obsflow.sources import tables
+from obsflow.sources import cleaned
 
 
-def deduplicate(raw: DataFrame) -> DataFrame:
-    """Earliest copy per (city, observed_at), NaN temperatures read as NULL, code decoded."""
-    keys = ["city", "_seg", "observed_at"] if "_seg" in raw.columns else ["city", "observed_at"]
-    kept = keep_earliest(raw, keys)
+def deduplicate(raw: DataFrame, series: Sequence[str] = ("city",)) -> DataFrame:
+    """Earliest copy per (series, observed_at), NaN temperatures read as NULL, code decoded."""
+    kept = keep_earliest(raw, [*series, "observed_at"])
     return (kept.withColumn("temperature_c",
                             F.when(~F.isnan("temperature_c"), F.col("temperature_c")))
             .withColumn("weather_code", F.col("weather_code").cast("int"))
@@ -68,6 +68,22 @@ def cleaned_frame(raw: DataFrame, keep_context: bool = False, rows: int = 3,
     return n.select(*CLEANED_COLUMNS)
 
 
+def rolling_mean_by_time(raw: DataFrame, hours: int = 3) -> DataFrame:
+    """Mean temperature of each city's readings in the ``hours`` up to each reading, itself included.
+
+    One exactly ``hours`` older is outside.  Days are computed apart, with the
+    last hours of the day before at hand, so a busy city spreads over tasks.
+    """
+    keyed = raw.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())
+    spread = with_segments_in_reach(keyed, "observed_at", hours * 3600).repartition("city", "_seg")
+    micros = F.unix_micros(F.col("observed_at").cast("timestamp"))
+    recent = Window.partitionBy("city", "_seg").orderBy("_at").rangeBetween(1 - hours * 3_600_000_000, 0)
+    return (deduplicate(spread, ["city", "_seg"]).withColumn("_at", micros)
+            .withColumn("window_readings", F.count(F.lit(1)).over(recent))
+            .withColumn("temp_window_avg_c", F.avg("temperature_c").over(recent))
+            .where("_own").select("city", "observed_at", "temperature_c", "window_readings", "temp_window_avg_c"))
+
+
 @dataclass
 class CleanResult:
     path: str
@@ -78,11 +94,12 @@ class CleanResult:
 def run_clean(raw: DataFrame, cleaned_path: str) -> CleanResult:
     """Rebuild the cleaned table at ``cleaned_path`` from the whole raw table.
 
-    Raw is only read.  The raw and deduplicated row counts are gathered with
+    Raw is only read, and readers see the previous cleaned table until the new
+    one is complete.  The raw and deduplicated row counts are gathered with
     ``observe`` during the single write, not by extra passes.
     """
     raw_obs, kept_obs = Observation("raw"), Observation("deduplicated")
     out = cleaned_frame(raw.observe(raw_obs, F.count(F.lit(1)).alias("rows")))
     out = out.observe(kept_obs, F.count(F.lit(1)).alias("rows"))
-    tables.overwrite(out, cleaned_path)
+    cleaned.write_rebuild(out, cleaned_path)
     return CleanResult(cleaned_path, raw_obs.get["rows"], kept_obs.get["rows"])

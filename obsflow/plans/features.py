@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.timefeatures import hour_cos, hour_sin
 from obsflow.operators.positions import split_by_position
+from obsflow.operators.series import with_neighbours
 from obsflow.plans.cleaning import cleaned_frame
 from obsflow.schemas import FEATURES, LABEL
 
 FEATURE_TABLE = ["city", "observed_at", "temperature_c", "humidity_pct", "wind_speed_kmh",
                  "temp_rolling_avg_c", "hour_sin", "hour_cos", LABEL]
+NEXT_TIME = "next_observed_at"
+
 
+def with_targets(readings: DataFrame) -> DataFrame:
+    """Cleaned rows with a key, each with the next reading's temperature (maybe NULL) and time.
 
-def with_targets(raw: DataFrame) -> DataFrame:
-    """Cleaned rows with a key, each with the next reading's temperature (maybe NULL)."""
-    c = cleaned_frame(raw, keep_context=True)
+    ``readings`` is the raw table, cleaned in the same pass, or the stored
+    cleaned table.
+    """
+    if "temp_rolling_avg_c" in readings.columns:
+        c = with_neighbours(readings, ["city"], "observed_at", ["temperature_c", "observed_at"], lags=0, leads=1)
+    else:
+        c = cleaned_frame(readings, keep_context=True)
     return (c.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())
-            .withColumn(LABEL, F.col("_next1.temperature_c")))
+            .withColumn(LABEL, F.col("_next1.temperature_c"))
+            .withColumn(NEXT_TIME, F.col("_next1.observed_at")))
 
 
 def add_hour_features(df: DataFrame) -> DataFrame:
@@ -26,14 +38,15 @@ def add_hour_features(df: DataFrame) -> DataFrame:
             .withColumn("hour_cos", hour_cos(F.col("observed_at"))))
 
 
-def engineer(raw: DataFrame) -> DataFrame:
-    """Labelled features: rows whose next reading has a temperature.
+def engineer(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Labelled features of raw or cleaned readings: rows whose next reading has a temperature.
 
     The target is the next row however far away; a NULL next temperature is
     not skipped, so the row drops out.  Rows with NULL features stay.
+    ``also`` names further columns of ``with_targets`` to keep.
     """
-    t = with_targets(raw).where(F.col(LABEL).isNotNull())
-    return add_hour_features(t).select(*FEATURE_TABLE)
+    t = with_targets(readings).where(F.col(LABEL).isNotNull())
+    return add_hour_features(t).select(*FEATURE_TABLE, *also)
 
 
 def complete_flag():
@@ -49,13 +62,17 @@ SERIES_ORDER = ["city", "observed_at"]
 TIME_ORDER = ["observed_at", "city"]
 
 
-def split(features: DataFrame, order: str = "series", fraction: float = 0.8) -> DataFrame:
+def split(features: DataFrame, order: str = "series", fraction: float = 0.8,
+          columns: Sequence[str] | None = None) -> DataFrame:
     """Label feature rows 'train' / 'test' by position and flag complete rows.
 
+    Only ``columns``, by default all, are sorted and returned beside the two.
+
     ``order="series"`` sorts by city, then time - what a positional cut of a
     city-sorted frame does, holding out the last cities.  ``order="time"``
     sorts by time, then city, so every test row is at or after every train
     row: the fair chronological test for many cities.
     """
     by = SERIES_ORDER if order == "series" else TIME_ORDER
-    return split_by_position(features, [F.col(c).asc() for c in by], fraction).withColumn("complete", complete_flag())
+    flagged = features.withColumn("complete", complete_flag()).select(*(columns or features.columns), "complete")
+    return split_by_position(flagged, [F.col(c).asc() for c in by], fraction)

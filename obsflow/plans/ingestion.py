@@ -2,15 +2,16 @@
 
 Tables are Parquet folders.  The raw table may span several locations (for
 example a stored history plus the folder new appends go to); readers union
-them.  The cleaned table is stored in hash buckets of the city, so an
-incremental merge rewrites only the buckets of the cities a batch touches
-(dynamic partition overwrite) - never one folder per city.
+them.  An incremental merge writes only the cities that a batch touches (see
+``sources.cleaned``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,9 @@ from pyspark.sql import types as T
 from obsflow.functions import messages as M
 from obsflow.operators import messages as msg
 from obsflow.plans import cleaning
-from obsflow.schemas import CLEANED_COLUMNS, RAW, RAW_COLUMNS, READINGS_TOPIC
-from obsflow.sources import tables, topic
-
-CITY_BUCKETS = 64
-
-
-def city_bucket(city=None, buckets: int = CITY_BUCKETS):
-    c = F.col("city") if city is None else city
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
+from obsflow.schemas import RAW, RAW_COLUMNS, READINGS_TOPIC
+from obsflow.sources import cleaned, tables, topic
+from obsflow.streaming import drain
 
 def read_raw_sources(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The raw table as the union of its locations, in table column order."""
@@ -83,55 +77,67 @@ def reading_messages(responses: DataFrame) -> DataFrame:
 
 
 def publish_readings(responses: DataFrame, topic_location: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> None:
-    """Publish one message per usable response; raises when any publish fails."""
-    topic.publish(reading_messages(responses), topic_location, READINGS_TOPIC, fmt, options)
+                     options: dict[str, str] | None = None, earlier: Sequence[str] = ()) -> int:
+    """Publish one message per usable response and count them; raises when any publish fails."""
+    return topic.publish(reading_messages(responses), topic_location, READINGS_TOPIC, fmt, options, earlier=earlier)
 
 
-def bucketed_cleaned(cleaned: DataFrame) -> DataFrame:
-    return cleaned.withColumn("city_bucket", city_bucket())
+def touched_cities(batch: DataFrame) -> DataFrame:
+    return batch.select("city").distinct()
 
 
-def write_cleaned(cleaned: DataFrame, path: str) -> None:
-    """Overwrite the whole cleaned table, stored by city bucket."""
-    bucketed_cleaned(cleaned).write.mode("overwrite").partitionBy("city_bucket").parquet(path)
+def upsert_cleaned(spark: SparkSession, raw_paths: list[str], batch_path: str, cleaned_path: str) -> None:
+    """Merge a drained batch into the cleaned table, writing only the cities it names.
 
+    Those cities are recomputed from their whole raw history plus the batch;
+    files of the table that exist already stay as they are.
+    """
+    history = read_raw_sources(spark, [*raw_paths, batch_path])
+    touched = touched_cities(spark.read.schema(RAW).parquet(batch_path))
+    # NULL city is a series of its own, so the semi-join compares NULL-safely.
+    scope = history.join(touched, history["city"].eqNullSafe(touched["city"]), "left_semi")
+    cleaned.write_merge(cleaning.cleaned_frame(scope), cleaned_path)
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEANED_COLUMNS)
 
+@dataclass(frozen=True)
+class Places:
+    """Where the tables of a scheduled refresh live.
 
-def touched_cities(batch: DataFrame) -> DataFrame:
-    return batch.select("city").distinct()
+    The topic and the raw table may span several folders; new messages and
+    rows go to the last one, the others are only read.
+    """
+
+    topic: list[str]
+    raw: list[str]
+    cleaned: str
+    rejects: str
+    positions: str
+    checkpoint: str
 
 
-def upsert_cleaned(spark: SparkSession, raw_paths: list[str], batch_path: str,
-                   cleaned_path: str, staging_path: str) -> None:
-    """Merge a drained batch into the cleaned table, rewriting only touched buckets.
+@dataclass(frozen=True)
+class Refreshed:
+    published: int
+    loaded: int
+    rejected: int
+    raw_rows: int
+    cleaned_rows: int
 
-    The cities named by the batch are recomputed from their whole raw
-    history plus the batch (a semi-join keeps the scan to those cities);
-    other cities of the same buckets are carried over unchanged.  The new
-    bucket contents are staged first, because Spark cannot overwrite files
-    it is reading, then swapped in with a dynamic partition overwrite.
+
+def refresh(spark: SparkSession, responses: DataFrame, places: Places,
+            start_from: DataFrame | None = None) -> Refreshed:
+    """One scheduled pass: publish fetched readings, drain the topic into raw, rebuild the cleaned table.
+
+    A pass goes on from the checkpoint of the one before; the first one starts
+    at the positions in ``start_from``, or at the earliest message.  The first
+    stage that fails ends the pass, and readers keep the previous cleaned table.
     """
-    batch = spark.read.schema(RAW).parquet(batch_path)
-    touched = touched_cities(batch)
-    history = read_raw_sources(spark, raw_paths).unionByName(batch.select(*RAW_COLUMNS))
-    # NULL city is a series of its own, so the semi-join compares NULL-safely.
-    scope = history.join(touched, history["city"].eqNullSafe(touched["city"]),
-                         "left_semi")
-    rebuilt = bucketed_cleaned(cleaning.cleaned_frame(scope))
-    buckets = rebuilt.select("city_bucket").distinct()
-    existing = spark.read.parquet(cleaned_path)
-    carried = (existing.join(F.broadcast(buckets), "city_bucket", "left_semi")
-               .join(touched, existing["city"].eqNullSafe(touched["city"]),
-                     "left_anti"))
-    staged = rebuilt.unionByName(carried.select(*rebuilt.columns))
-    staged.write.mode("overwrite").partitionBy("city_bucket").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("city_bucket").parquet(cleaned_path))
+    tables.create_raw_table(spark, places.raw[-1])
+    published = publish_readings(responses, places.topic[-1], earlier=places.topic[:-1])
+    run = drain.drain_topic(spark, places.topic, places.raw[-1], places.checkpoint, reject_path=places.rejects,
+                            offsets_path=places.positions, start_from=start_from)
+    counts = cleaning.run_clean(read_raw_sources(spark, places.raw), places.cleaned)
+    return Refreshed(published, run.loaded, run.rejected, counts.raw_rows, counts.deduplicated_rows)
 
 
 def affected_cities(raw: DataFrame, batch: DataFrame) -> DataFrame:

@@ -69,6 +69,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def files_state(spark: SparkSession, files: list[str]) -> tuple:
     """Name, size and time of change of each file, to notice that a table has changed."""
     found = []

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
     return reader.load(table_path(base, name))
 
 
+def read_table_at(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table of known columns, also when it has no rows yet."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_raw(spark: SparkSession, base: str) -> DataFrame:
     """The raw readings table with its nine columns in table order."""
     return read_table(spark, base, "weather_observations").select(*RAW_COLUMNS)
@@ -61,8 +66,3 @@ def append_raw(rows: DataFrame, path: str) -> None:
     """Append rows to the raw table; existing files are never touched."""
     rows.select(*[F.col(f.name).cast(f.dataType) for f in RAW.fields]) \
         .write.mode("append").parquet(path)
-
-
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace a table in full."""
-    df.write.mode("overwrite").parquet(path)

@@ -9,7 +9,9 @@ Kafka source and sink (the connector must be on the classpath) and decode
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.schemas import READINGS_TOPIC, TOPIC
@@ -42,36 +44,47 @@ def read_topic(spark: SparkSession, location: str, fmt: str = "parquet",
 
 def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
                       options: dict[str, str] | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from its earliest record."""
+                      max_per_trigger: int | None = None) -> DataFrame:
+    """The topic as a stream, from its earliest record unless ``options`` say otherwise.
+
+    ``max_per_trigger`` bounds a micro-batch, in files or in Kafka's records.
+    """
     if fmt == "kafka":
-        reader = spark.readStream.format("kafka").options(**(options or {}))
-        return _from_kafka(reader.option("subscribe", location)
-                           .option("startingOffsets", "earliest").load())
+        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**(options or {}))
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        return _from_kafka(reader.option("subscribe", location).load())
     reader = spark.readStream.schema(TOPIC)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     return reader.parquet(_stream_path(spark, location))
 
 
 def publish(messages: DataFrame, location: str, topic: str = READINGS_TOPIC,
-            fmt: str = "parquet", options: dict[str, str] | None = None, partitions: int = 12) -> None:
+            fmt: str = "parquet", options: dict[str, str] | None = None, partitions: int = 12,
+            earlier: Sequence[str] = ()) -> int:
     """Append unkeyed messages (a ``value`` column) to the topic and wait for delivery.
 
     The write is synchronous: it returns once every record is stored and
     raises if any write fails.  In a stored topic the messages are dealt to
     ``partitions`` by a hash of their value, with offsets above all that are
-    stored; offsets may skip numbers.
+    stored at ``location`` or in the ``earlier`` folders of the same topic;
+    offsets may skip numbers.  Returns how many messages were published.
     """
+    sent = Observation("published")
+    messages = messages.observe(sent, F.count(F.lit(1)).alias("messages"))
     if fmt == "kafka":
         (messages.select(F.col("value").cast("string"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
-        return
+        return sent.get["messages"]
     spark, first = messages.sparkSession, 0
-    if path_exists(spark, location):
-        first = read_topic(spark, location).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+    for place in [*earlier, location]:
+        if path_exists(spark, place):
+            above = read_topic(spark, place).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
+            first = max(first, above)
     records = messages.select(
         F.lit(topic).alias("topic"), F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
         (F.monotonically_increasing_id() + first).alias("offset"), F.lit(None).cast("string").alias("key"), "value",
         F.current_timestamp().alias("published_at"))
     records.write.mode("append").parquet(location)
+    return sent.get["messages"]

@@ -3,16 +3,18 @@
 A checkpointed query reads the topic from its earliest record (or from a
 reader group's committed offsets) and, per micro-batch, appends the valid
 readings to raw, diverts invalid messages to a reject table with their
-reason (or fails the batch uncommitted), and records the next offset of
-each partition.  Progress is committed by the checkpoint only after the
-writes, so a rerun with nothing new adds nothing, and a crash between write
-and commit replays at most that batch - the copies are left for the
-rebuild's deduplication.  Late readings are appended like any other.
+reason (or fails the batch uncommitted).  Progress is committed by the
+checkpoint only after the writes, so a rerun with nothing new adds nothing,
+and a crash between write and commit replays at most that batch - the copies
+are left for the rebuild's deduplication.  When all is read, the group's
+positions are committed for runs that start without the checkpoint.  Late
+readings are appended like any other.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from obsflow.functions import messages as M
 from obsflow.functions.timefeatures import load_time
 from obsflow.operators.messages import DECODED, checked
-from obsflow.schemas import RAW
+from obsflow.schemas import LOADER_GROUP, RAW, READINGS_TOPIC
+from obsflow.sources import positions
 from obsflow.sources.topic import read_topic_stream
 
 
@@ -30,9 +33,11 @@ class InvalidMessages(ValueError):
 
 @dataclass
 class DrainRun:
-    batches: int = 0
-    input_rows: int = 0
-    progress: list = field(default_factory=list)
+    """What one run read; ``next_offsets`` is the position it reached per partition."""
+
+    loaded: int = 0
+    rejected: int = 0
+    next_offsets: dict[int, int] = field(default_factory=dict)
 
 
 def from_committed(stream: DataFrame, offsets: DataFrame, group_id: str,
@@ -40,8 +45,7 @@ def from_committed(stream: DataFrame, offsets: DataFrame, group_id: str,
     """Keep records at or after the group's committed offset of their partition.
 
     Partitions the group never committed start at their earliest record.
-    The offsets table has one row per group and partition, so it is joined
-    by broadcast.
+    That side has one row per partition, so it is joined by broadcast.
     """
     committed = (offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
                  .groupBy("partition").agg(F.max("committed_offset").alias("_from")))
@@ -61,11 +65,12 @@ def raw_rows(batch_checked: DataFrame) -> DataFrame:
 
 
 def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoint: str,
-          reject_path: str | None = None, offsets_path: str | None = None,
-          on_error: str = "quarantine", available_now: bool = True) -> DrainRun:
+          reject_path: str | None = None, on_error: str = "quarantine",
+          available_now: bool = True) -> DrainRun:
     """Process everything available, then stop (or keep polling with ``available_now=False``)."""
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
+    run = DrainRun()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         c = checked(batch).persist()
@@ -79,11 +84,12 @@ def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoin
             if reject_path is not None:
                 (bad.select("partition", "offset", "value", "reason")
                  .write.mode("append").parquet(reject_path))
-            if offsets_path is not None:
-                (c.groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                 .withColumn("committed_at", load_time())
-                 .write.mode("append").parquet(offsets_path))
+            read = c.groupBy("partition").agg((F.max("offset") + 1).alias("next"), F.count("reason").alias("rejected"),
+                                              F.count(F.lit(1)).alias("messages"))
+            for r in read.collect():
+                run.loaded += r["messages"] - r["rejected"]
+                run.rejected += r["rejected"]
+                run.next_offsets[r["partition"]] = max(r["next"], run.next_offsets.get(r["partition"], 0))
         finally:
             c.unpersist()
 
@@ -97,21 +103,28 @@ def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoin
     else:
         q.processAllAvailable()
         q.stop()
-    run = DrainRun(progress=[p for p in q.recentProgress])
-    run.batches = sum(1 for p in run.progress if p.get("numInputRows", 0) > 0)
-    run.input_rows = sum(p.get("numInputRows", 0) for p in run.progress)
     return run
 
 
-def drain_topic(spark: SparkSession, topic_location: str, raw_path: str, checkpoint: str,
+def drain_topic(spark: SparkSession, topic_locations: str | list[str], raw_path: str, checkpoint: str,
                 reject_path: str | None = None, offsets_path: str | None = None,
                 on_error: str = "quarantine", start_from: DataFrame | None = None,
-                group_id: str | None = None, topic: str = "weather-readings",
-                fmt: str = "parquet", extra_locations: list[str] | None = None) -> DrainRun:
-    """Drain a stored topic (and any extra topic folders) into ``raw_path``."""
-    stream = read_topic_stream(spark, topic_location, fmt)
-    for loc in extra_locations or []:
-        stream = stream.unionByName(read_topic_stream(spark, loc, fmt))
+                group_id: str = LOADER_GROUP, topic: str = READINGS_TOPIC, fmt: str = "parquet",
+                options: dict[str, str] | None = None, max_per_trigger: int | None = None) -> DrainRun:
+    """Drain a topic, stored in one or more places, into ``raw_path``.
+
+    ``start_from`` holds committed positions; the positions reached are
+    appended to ``offsets_path``.  ``options`` go to the source, such as
+    Kafka's ``kafka.bootstrap.servers`` and ``startingOffsets`` (see
+    ``positions.starting_offsets``).  ``max_per_trigger`` bounds a micro-batch,
+    in files of a stored topic or records of Kafka.
+    """
+    places = [topic_locations] if isinstance(topic_locations, str) else topic_locations
+    streams = [read_topic_stream(spark, place, fmt, options, max_per_trigger) for place in places]
+    stream = reduce(DataFrame.unionByName, streams)
     if start_from is not None:
         stream = from_committed(stream, start_from, group_id, topic)
-    return drain(spark, stream, raw_path, checkpoint, reject_path, offsets_path, on_error)
+    run = drain(spark, stream, raw_path, checkpoint, reject_path, on_error)
+    if offsets_path is not None:
+        positions.commit(spark, offsets_path, group_id, topic, run.next_offsets)
+    return run

@@ -8,16 +8,15 @@ session's shared folder, and each job returns what it wrote, read back.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import session
 from obsflow.operators import messages as msg
 from obsflow.plans import cleaning, ingestion, modelling
-from obsflow.schemas import (CLEANED_COLUMNS, FOLLOWER_GROUP, LOADER_GROUP, RAW, RAW_COLUMNS,
-                             READINGS_TOPIC)
-from obsflow.sources import service, tables
+from obsflow.schemas import FOLLOWER_GROUP, RAW, RAW_COLUMNS, READINGS_TOPIC
+from obsflow.sources import cleaned as stored
+from obsflow.sources import layers, positions, service, tables
 from obsflow.sources.topic import read_topic_stream
 from obsflow.streaming import drain, views
 
@@ -99,11 +98,17 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain from the loading group's committed offsets; return the rows appended."""
     offsets = _read(spark, data_dir, "consumer_offsets")
-    base, _ = _drain(spark, data_dir, "stream_resume", start_from=offsets,
-                     group_id=LOADER_GROUP, topic=READINGS_TOPIC)
+    base, _ = _drain(spark, data_dir, "stream_resume", start_from=offsets)
     return _read_or_empty(spark, f"{base}/raw", RAW).select(*RAW_COLUMNS)
 
 
+def commit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain from the loading group's positions; return all positions as the next run finds them."""
+    offsets = _read(spark, data_dir, "consumer_offsets")
+    base, _ = _drain(spark, data_dir, "commit_positions", start_from=offsets)
+    return positions.current(offsets.unionByName(positions.read(spark, f"{base}/offsets")))
+
+
 def stream_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode new messages for the follower group, with its own checkpoint, until stopped."""
     session.prepare(spark)
@@ -135,6 +140,11 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["partition"])
 
 
+def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition and reason: messages that a drain of the topic quarantines."""
+    return _stream_view(spark, data_dir, "stream_rejects", views.rejects_by_reason, ["partition", "reason"])
+
+
 def stream_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest streamed reading of every city; late readings never replace newer ones."""
     return _stream_view(spark, data_dir, "stream_latest", views.latest_per_city, ["city"])
@@ -162,48 +172,68 @@ def affected_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upserted(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     base, batch_path = _batch_from_topic(spark, data_dir, name)
-    cleaned_path = f"{base}/cleaned"
-    ingestion.write_cleaned(cleaning.cleaned_frame(tables.read_raw(spark, data_dir)), cleaned_path)
-    ingestion.upsert_cleaned(spark, [_path(data_dir, "weather_observations")], batch_path,
-                             cleaned_path, f"{base}/staging")
+    cleaning.run_clean(tables.read_raw(spark, data_dir), f"{base}/cleaned")
     return base, batch_path
 
 
 def upsert_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a drained topic batch into the cleaned table; only touched buckets are rewritten."""
-    base, _ = _upserted(spark, data_dir, "upsert_cleaned")
-    return ingestion.read_cleaned(spark, f"{base}/cleaned")
+    """Merge a drained topic batch into the cleaned table; only touched cities are written."""
+    base, batch_path = _upserted(spark, data_dir, "upsert_cleaned")
+    ingestion.upsert_cleaned(spark, [_path(data_dir, "weather_observations")], batch_path, f"{base}/cleaned")
+    return stored.read(spark, f"{base}/cleaned")
 
 
 def cleaned_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows a drained topic batch adds or changes."""
-    session.prepare(spark)
-    before_dir = session.run_dir(spark, "change_feed_before") + "/cleaned"
-    ingestion.write_cleaned(cleaning.cleaned_frame(tables.read_raw(spark, data_dir)), before_dir)
     base, batch_path = _upserted(spark, data_dir, "change_feed")
+    before = stored.read(spark, f"{base}/cleaned")
+    ingestion.upsert_cleaned(spark, [_path(data_dir, "weather_observations")], batch_path, f"{base}/cleaned")
     touched = ingestion.touched_cities(spark.read.schema(RAW).parquet(batch_path))
-    return ingestion.change_feed(ingestion.read_cleaned(spark, before_dir),
-                                 ingestion.read_cleaned(spark, f"{base}/cleaned"), touched)
+    return ingestion.change_feed(before, stored.read(spark, f"{base}/cleaned"), touched)
+
+
+def _places(spark: SparkSession, data_dir: str, name: str) -> ingestion.Places:
+    base = session.run_dir(spark, name)
+    return ingestion.Places(topic=[_path(data_dir, "topic_messages"), f"{base}/topic"],
+                            raw=[_path(data_dir, "weather_observations"), f"{base}/raw"],
+                            cleaned=f"{base}/cleaned", rejects=f"{base}/rejects",
+                            positions=f"{base}/positions", checkpoint=f"{base}/checkpoint")
 
 
 def refresh_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish fetched readings, drain the topic into raw, rebuild the cleaned table.
+    """Publish fetched readings, drain the topic into raw, rebuild the cleaned table."""
+    places = _places(spark, data_dir, "refresh_cycle")
+    ingestion.refresh(spark, _read(spark, data_dir, "api_responses"), places)
+    return stored.read(spark, places.cleaned)
 
-    Stops at the first failing stage; the previous cleaned table stays in
-    place because the rebuild writes a new table only after raw is loaded.
+
+def continued_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three refresh passes in a row, of which the second has newly fetched readings.
+
+    The first starts at the loading group's committed positions, each other
+    where the one before ended.  One row per pass says what it added.
     """
-    session.prepare(spark)
-    base = session.run_dir(spark, "refresh_cycle")
     responses = _read(spark, data_dir, "api_responses")
-    published = f"{base}/published"
-    ingestion.publish_readings(responses, published)
-    drain.drain_topic(spark, _path(data_dir, "topic_messages"), f"{base}/raw",
-                      f"{base}/checkpoint", reject_path=f"{base}/rejects",
-                      extra_locations=[published])
-    raw = ingestion.read_raw_sources(spark, [_path(data_dir, "weather_observations"),
-                                             f"{base}/raw"])
-    cleaning.run_clean(raw, f"{base}/cleaned")
-    return spark.read.parquet(f"{base}/cleaned").select(*CLEANED_COLUMNS)
+    offsets = _read(spark, data_dir, "consumer_offsets")
+    places = _places(spark, data_dir, "continued_refresh")
+    passes = []
+    for number, fetched in enumerate([responses.limit(0), responses, responses.limit(0)], start=1):
+        done = ingestion.refresh(spark, fetched, places, start_from=offsets)
+        passes.append((number, done.published, done.loaded + done.rejected, done.loaded, done.rejected,
+                       done.raw_rows, done.cleaned_rows))
+    return spark.createDataFrame(passes, "pass_no int, published long, drained long, loaded long, rejected long, "
+                                         "raw_rows long, cleaned_rows long")
+
+
+def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the raw and cleaned layers, fill both, repeat the setup; one row per table as it then stands."""
+    readings = _read(spark, data_dir, "weather_observations")
+    base = session.run_dir(spark, "layers")
+    made = layers.create(spark, base)
+    tables.append_raw(readings, made.raw)
+    cleaning.run_clean(tables.read_table_at(spark, made.raw, RAW), made.cleaned)
+    layers.create(spark, base)
+    return layers.describe(spark, base)
 
 
 def compact_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,8 +251,9 @@ def _trained(spark: SparkSession, data_dir: str, order: str = "series") -> model
     raw = tables.read_raw(spark, data_dir)
     key = (spark.sparkContext.applicationId, session.files_state(spark, raw.inputFiles()), order)
     if key not in _TRAINED:
-        path = session.run_dir(spark, "model") + "/forest"
-        _TRAINED[key] = modelling.train(raw, path, order)
+        base = session.run_dir(spark, "model")
+        cleaning.run_clean(raw, f"{base}/cleaned")
+        _TRAINED[key] = modelling.train(stored.read(spark, f"{base}/cleaned"), f"{base}/forest", order)
     return _TRAINED[key]
 
 
@@ -257,6 +288,19 @@ def model_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.metrics_by_city(_trained(spark, data_dir, "series"))
 
 
+def forecast_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and persistence errors by hours to the next reading."""
+    return modelling.metrics_by_horizon(_trained(spark, data_dir, "series"))
+
+
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quarter but the first, a forest fitted on all earlier ones against persistence."""
+    session.prepare(spark)
+    base = session.run_dir(spark, "walk_forward")
+    cleaning.run_clean(tables.read_raw(spark, data_dir), f"{base}/cleaned")
+    return modelling.walk_forward(stored.read(spark, f"{base}/cleaned"), f"{base}/features")
+
+
 def forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's next temperature, forecast from its latest complete reading."""
     t = _trained(spark, data_dir, "series")

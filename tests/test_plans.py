@@ -1,4 +1,4 @@
-"""Physical plans: the rebuild shuffles raw once and stays on the JVM."""
+"""Physical plans: the rebuild scans and shuffles raw once and stays on the JVM."""
 
 from __future__ import annotations
 
@@ -13,14 +13,21 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rebuild_plan(spark):
-    raw = tables.read_raw(spark, folder("sf0.001"))
-    plan = plan_text(cleaning.cleaned_frame(raw, keep_context=True))
-    # One repartition of the full raw rows on (city, segment).
-    assert plan.count("REPARTITION_BY_COL") == 1
-    # Edge rows are limited per segment before their shuffle.
-    assert plan.count("WindowGroupLimit") >= 2
-    assert "EvalPython" not in plan and "PythonUDF" not in plan
+def test_rebuild_shuffles_raw_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = cleaning.cleaned_frame(tables.read_raw(spark, folder("sf0.001")), keep_context=True)
+        df.collect()
+        final = plan_text(df).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The day's edge rows come from the shuffled rows; joining them back moves no full row.
+    assert final.count("FileScan") == 1 and final.count("ReusedExchange") == 1
+    assert final.count("REPARTITION_BY_COL") == 1 + final.count("ReusedExchange")
+    moved = [line for line in final.split("\n") if "Exchange hashpartitioning" in line and "REPARTITION_BY_COL" not in line]
+    assert len(moved) == 2
+    assert "EvalPython" not in final and "PythonUDF" not in final
 
 
 def test_scans_are_pruned(spark):

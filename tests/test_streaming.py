@@ -11,6 +11,7 @@ import pytest
 
 from obsflow.operators import messages as msg
 from obsflow.schemas import RAW, TOPIC
+from obsflow.sources import positions
 from obsflow.streaming import drain, views
 from obsflow.sources.topic import read_topic_stream
 
@@ -72,7 +73,7 @@ def test_drain_twice_and_append(spark, work):
 def test_fail_mode_commits_nothing(spark, work):
     topic = f"{work}/topic"
     write_topic(spark, topic, FIRST)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="holds invalid messages"):
         drain.drain_topic(spark, topic, f"{work}/raw", f"{work}/ckpt", on_error="fail")
     assert raw_rows(spark, f"{work}/raw") == []
 
@@ -105,7 +106,7 @@ def test_latest_per_city_ignores_late(spark, work):
     topic = f"{work}/topic"
     write_topic(spark, topic, FIRST)
     write_topic(spark, topic, SECOND + [(2, 0, message("A", "2026-07-01T00:00", -5.0))])
-    stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+    stream = read_topic_stream(spark, topic, max_per_trigger=1)
     views.run_update_log(views.latest_per_city(stream), f"{work}/log", f"{work}/ckpt")
     latest = {r["city"]: (r["observed_at"], r["temperature_c"])
               for r in views.latest_from_log(spark, f"{work}/log", ["city"]).collect()}
@@ -113,3 +114,21 @@ def test_latest_per_city_ignores_late(spark, work):
                       "B": (dt.datetime(2026, 8, 1, 10, 0), 11.0)}
     log = spark.read.parquet(f"{work}/log")
     assert log.select("_batch").distinct().count() == 2
+
+
+def test_committed_positions_start_the_next_run(spark, work):
+    topic = f"{work}/topic"
+    write_topic(spark, topic, FIRST)
+    run = drain.drain_topic(spark, topic, f"{work}/raw", f"{work}/ckpt", offsets_path=f"{work}/positions", group_id="g")
+    assert (run.loaded, run.rejected, run.next_offsets) == (3, 1, {0: 2, 1: 2})
+    write_topic(spark, topic, SECOND)
+    for expected in ({0: 3, 1: 3}, {}):
+        # Each run has a checkpoint of its own, so only the positions tell it where to start.
+        again = drain.drain_topic(spark, topic, f"{work}/raw", f"{work}/ckpt{len(expected)}", group_id="g",
+                                  start_from=positions.read(spark, f"{work}/positions"), offsets_path=f"{work}/positions")
+        assert again.next_offsets == expected
+    assert len(raw_rows(spark, f"{work}/raw")) == 4
+    committed = positions.read(spark, f"{work}/positions")
+    assert {r["partition"]: r["committed_offset"] for r in positions.current(committed).collect()} == {0: 3, 1: 3}
+    assert json.loads(positions.starting_offsets(committed, "g", "weather-readings", 3)) == {
+        "weather-readings": {"0": 3, "1": 3, "2": -2}}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from obsflow import catalog, workflows
 from obsflow.operators import messages as msg
 from obsflow.plans import cleaning, ingestion
-from obsflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS
+from obsflow.schemas import CLEANED_COLUMNS, LOADER_GROUP, RAW_COLUMNS
+from obsflow.sources import cleaned as stored
 from obsflow.sources import tables, topic
 from obsflow.streaming import drain
 
@@ -103,3 +104,70 @@ def test_published_values_follow_the_stored_topic(spark, data_dir, tmp_path):
         stored = topic.read_topic(spark, location)
         assert sorted(r["value"] for r in stored.collect()) == sorted(expected * times)
         assert stored.select("partition", "offset").distinct().count() == len(expected) * times
+
+
+def files_below(path):
+    return {p: p.read_bytes() for p in path.rglob("*.parquet")}
+
+
+def test_merge_writes_only_touched_cities(spark, data_dir, tmp_path):
+    raw = tables.read_raw(spark, data_dir)
+    city = raw.where("city is not null").first()["city"]
+    # A made-up batch: one new reading of a single city.
+    batch = raw.where(F.col("city") == city).limit(1).withColumn("observed_at", F.lit("2031-01-01 00:00:00").cast("timestamp_ntz"))
+    batch.write.parquet(str(tmp_path / "batch"))
+    path = tmp_path / "cleaned"
+    cleaning.run_clean(raw, str(path))
+    before = files_below(path)
+    ingestion.upsert_cleaned(spark, [f"{data_dir}/weather_observations.parquet"], str(tmp_path / "batch"), str(path))
+    after = files_below(path)
+    assert {p: after[p] for p in before} == before
+    new = spark.read.parquet(*[str(p) for p in after.keys() - before.keys()])
+    assert [r["city"] for r in new.select("city").distinct().collect()] == [city]
+    rebuilt = cleaning.cleaned_frame(raw.unionByName(batch))
+    assert_same_rows(rows(stored.read(spark, str(path)), CLEANED_COLUMNS), rows(rebuilt, CLEANED_COLUMNS))
+
+
+def test_passes_continue_and_a_failed_one_keeps_the_table(spark, data_dir, tmp_path):
+    first, second, third = workflows.continued_refresh(spark, data_dir).orderBy("pass_no").collect()
+    assert first["published"] == 0 < first["drained"]
+    assert second["published"] == second["drained"] == second["loaded"] > 0
+    assert third["drained"] == 0
+    assert (third["raw_rows"], third["cleaned_rows"]) == (second["raw_rows"], second["cleaned_rows"])
+
+    path = str(tmp_path / "cleaned")
+    raw = tables.read_raw(spark, data_dir)
+    cleaning.run_clean(raw, path)
+    kept = stored.read(spark, path).count()
+    failing = raw.withColumn("temperature_c", F.raise_error(F.lit("unreadable")).cast("double"))
+    with pytest.raises(Exception, match="unreadable"):
+        cleaning.run_clean(failing, path)
+    assert stored.read(spark, path).count() == kept
+
+
+def test_layers_survive_a_second_setup(spark, data_dir):
+    counts = {r["layer"]: r["row_count"] for r in workflows.create_layers(spark, data_dir).collect()}
+    raw = tables.read_raw(spark, data_dir)
+    assert counts == {"raw": raw.count(), "cleaned": raw.select("city", "observed_at").distinct().count()}
+
+
+def test_stream_views_agree_with_the_batch_checks(spark, data_dir):
+    data_dir = folder("sf0.01")
+    checks = catalog.validate_messages(spark, data_dir)
+    want = checks.where("not valid").groupBy("partition", "reason").count()
+    got = workflows.stream_rejects_by_reason(spark, data_dir)
+    assert rows(got, got.columns) == rows(want, want.columns)
+    want = checks.groupBy("partition").agg(F.count("*"), F.count_if("valid"), F.min("offset"), F.max("offset"))
+    assert rows(workflows.stream_progress(spark, data_dir), ["partition", "messages", "valid_messages", "first_offset",
+                                                             "last_offset"]) == rows(want, want.columns)
+
+
+def test_positions_after_the_drain(spark, data_dir):
+    ends = {r[0]: r[1] for r in tables.read_table(spark, data_dir, "topic_messages")
+            .groupBy("partition").agg(F.max("offset") + 1).collect()}
+    before = {(r["group_id"], r["partition"]): r["committed_offset"]
+              for r in tables.read_table(spark, data_dir, "consumer_offsets").collect()}
+    after = {(r["group_id"], r["partition"]): r["committed_offset"]
+             for r in workflows.commit_positions(spark, data_dir).collect()}
+    loader = {(LOADER_GROUP, p): max(end, before.get((LOADER_GROUP, p), 0)) for p, end in ends.items()}
+    assert after == before | loader

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from obsflow import workflows
+from obsflow.plans import features, forecasting, modelling
+from obsflow.sources import tables
 
 from .conftest import folder
 
@@ -40,3 +42,23 @@ def test_predictions_in_training_range(spark, data_dir):
     by_city = workflows.model_metrics_by_city(spark, data_dir).collect()
     weighted = sum(c["scored_rows"] * c["model_mae"] for c in by_city) / sum(c["scored_rows"] for c in by_city)
     assert abs(weighted - overall) < 1e-9
+
+
+def test_errors_by_horizon_add_up(spark, data_dir):
+    horizons = workflows.forecast_horizon_metrics(spark, data_dir).collect()
+    overall = workflows.train_and_evaluate(spark, data_dir).first()
+    scored = sum(h["scored_rows"] for h in horizons)
+    assert min(h["horizon_hours"] for h in horizons) >= 1
+    for error in ("baseline_mae", "model_mae"):
+        assert sum(h["scored_rows"] * h[error] for h in horizons) / scored == pytest.approx(overall[error])
+
+
+def test_backtest_trains_on_all_earlier_quarters(spark, data_dir, tmp_path):
+    readings = tables.read_raw(spark, data_dir)
+    small = forecasting.ForestParams(num_trees=3, max_depth=3)
+    quarters = modelling.walk_forward(readings, str(tmp_path / "features"), small).orderBy("quarter").collect()
+    for before, after in zip(quarters, quarters[1:]):
+        assert after["train_rows"] == before["train_rows"] + before["test_rows"]
+    complete = features.engineer(readings).where(features.complete_flag()).count()
+    assert quarters[-1]["train_rows"] + quarters[-1]["test_rows"] == complete
+    assert all(q["model_rmse"] >= q["model_mae"] for q in quarters)

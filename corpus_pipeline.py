@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm import bpe, mixing, quality, simhash, suffixarray
-from obsflow.llm.common import fold, table
+from obsflow.llm.common import fold, saved, table
 from obsflow.session import run_dir, ship_package
 
 #: Documents that score lower are rejected.
 LEAST_QUALITY = 0.7
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in the column ``row``.
+
+    Ids can repeat or be NULL. The rows are stored, so that each keeps its number.
+    """
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
     labels = table(spark, sf_dir, "labels")
@@ -25,16 +33,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one of smallest id."""
+    """One row of each group of near-duplicates, the one of smallest id; a NULL id comes last."""
     ship_package(spark)
-    groups = simhash.near_duplicates(docs, words_per_shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, id_column="row", words_per_shingle=3, max_bits=2)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 400 bytes or more that repeat."""
     ship_package(spark)
-    left = suffixarray.remove_repeats(docs, 400, whole_characters=True)
+    left = suffixarray.remove_repeats(numbered(docs), 400, id_column="row", whole_characters=True)
     return left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

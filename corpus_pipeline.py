@@ -25,11 +25,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model accepts."""
-    labels = table(spark, sf_dir, "labels")
-    scores = quality.score_documents(docs, labels, fold("doc_id", 4) != 2)
-    accepted = scores.where(F.col("score") >= LEAST_QUALITY).select("doc_id").distinct()
-    return docs.join(accepted, "doc_id", "left_semi")
+    """Documents that the quality model accepts, each row judged by its own text."""
+    rows = numbered(docs)
+    scores = quality.score_documents(rows, table(spark, sf_dir, "labels"), fold("doc_id", 4) != 2, carried=["row"])
+    return rows.join(scores.where(F.col("score") >= LEAST_QUALITY).select("row"), "row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ features, each learned by boosting shallow trees over binned values in turn.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from obsflow.llm.common import fold, saved, table, text_groups
 
@@ -51,18 +52,20 @@ def features(text: bytes) -> list[float]:
             float(((counts > 0) @ KINDS)[2])]
 
 
-def document_features(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, features as an array) of every row; a NULL text counts as empty."""
+def document_features(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()) -> DataFrame:
+    """(id, the ``carried`` columns, features as an array) of every row; a NULL text counts as empty."""
+    own = docs.select(F.col(id_column).alias("id"), *carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[float]] = []
             for first, end, data, offsets in text_groups(batch, "text", 8 << 20):
                 found += [features(data[offsets[i]:offsets[i + 1]]) for i in range(end - first)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.list_(pa.float64()))], ["id", "features"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(found, pa.list_(pa.float64()))], [*names, "features"])
 
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        run, f"id {docs.schema[id_column].dataType.simpleString()}, features array<double>")
+    names = own.columns
+    return docs.select(F.col(id_column).alias("id"), *carried, F.col(text_column).alias("text")).mapInArrow(
+        run, own.schema.add("features", ArrayType(DoubleType())))
 
 
 @dataclass
@@ -155,16 +158,17 @@ def fit(values: np.ndarray, labels: np.ndarray, rounds: int = 150, pairs: int =
     return model
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, train: F.Column, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """(doc_id, score) of every row of ``docs``, higher for texts like those of label 1.
+def score_documents(docs: DataFrame, labels: DataFrame, train: F.Column, fit_rows: int = FIT_ROWS,
+                    carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, the ``carried`` columns, score) of every row of ``docs``, higher for texts like those of label 1.
 
     ``labels`` holds (doc_id, quality); only rows for which ``train`` is true
     are learned from, at most ``fit_rows`` of them, chosen by a hash of the id.
     NULL labels and ids are skipped. Without two kinds of label every text gets
     the same score. Texts without words have all features zero and are scored
-    like any other. Repeated rows are kept, other columns ignored.
+    like any other. Repeated rows are kept, columns not ``carried`` ignored.
     """
-    found = saved(document_features(docs), "quality")
+    found = saved(document_features(docs, carried=carried), "quality")
     known = labels.where("doc_id is not null and quality in (0, 1)").where(train).select(F.col("doc_id").alias("id"), "quality")
     rows = (found.join(known, "id").orderBy(F.xxhash64("id"), "id", "quality").limit(fit_rows).select("features", "quality")).toPandas()
     values = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
@@ -174,7 +178,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: F.Column, fit_row
     def score(column: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.stack(column)) if len(column) else [], dtype=float)
 
-    return found.select(F.col("id").alias("doc_id"), score("features").alias("score"))
+    return found.select(F.col("id").alias("doc_id"), *carried, score("features").alias("score"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

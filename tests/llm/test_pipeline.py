@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -27,3 +28,12 @@ def test_a_repeated_row_stays_once_with_its_text(spark, frame):
     left = corpus_pipeline.remove_repeated_passages(spark, once, "")
     expected = [(1, prose(1)), (2, prose(2)), (None, prose(3)), (None, prose(4)), (6, prose(5))]
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == sorted((i or 0, t) for i, t in expected)
+
+
+def test_each_row_is_judged_by_its_own_text(spark, frame, tmp_path):
+    bad = lambda i: "!! " + prose(i).upper().replace(" ", "!! ")
+    rows = [(i, prose(i) if i % 4 else bad(i)) for i in range(400)]
+    frame([]).selectExpr("doc_id", "1 as quality").union(spark.range(400).select("id", (F.col("id") % 4 > 0).cast("int"))).write.parquet(f"{tmp_path}/labels.parquet")
+    extra = [(None, prose(900)), (None, bad(901)), (1, bad(902))]
+    kept = {r["text"] for r in corpus_pipeline.keep_quality(spark, frame(rows + extra), str(tmp_path)).collect()}
+    assert prose(900) in kept and prose(1) in kept and not {bad(901), bad(902)} & kept

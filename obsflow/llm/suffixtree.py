@@ -1,10 +1,10 @@
 """Log-probability of texts under a probabilistic suffix tree.
 
-The tree predicts the next byte from the longest known context. It is learned
-from all training texts: contexts of up to ``DEPTH`` bytes stay if they are
-frequent enough and change the prediction of their own suffix. The probability
-of a word joins how often it occurs in the training texts with how the tree
-spells it, so that unseen words have a probability as well.
+The tree predicts the next byte from the longest known context of up to
+``DEPTH`` bytes, which may reach over several words. Contexts are states of the
+tree if they change the prediction of their own suffix by enough. The tree is a
+table that grows with the training texts; each chunk of documents is joined
+with the part of it that its own bytes can reach.
 
 A text is a row of lower-cased words and one end. The tree reads each word
 followed by a space, and a line feed for the end.
@@ -12,175 +12,113 @@ followed by a space, and a line feed for the end.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.llm.common import fold, saved, table, text_groups
 
-DEPTH = 5
-#: Share of all training bytes that must follow a context for it to stay; bounds the tree at DEPTH / SHARE nodes.
-SHARE = 1e-4
+#: A context and the byte after it fit in the lower 56 bits of a long.
+DEPTH = 6
+#: Least occurrences of a context in the training texts.
+LEAST = 2
 #: Least divergence of a context from its suffix, in nats for all its occurrences together and for each.
 TOTAL_GAIN, EACH_GAIN = 50.0, 0.02
-#: Bytes of text whose words are looked up together.
+#: Bytes of text whose words and contexts are looked up together.
 CHUNK_BYTES = 24 << 20
-DISCOUNT = 0.75
+#: Bytes of text whose contexts are counted at once.
+COUNT_BYTES = 4 << 20
 END = b"\n"
-LANES = 4096
 
 
-def _render(data: bytes, offsets: np.ndarray) -> tuple[list[list[bytes]], bytes]:
-    words = [data[a:b].lower().split() for a, b in zip(offsets, offsets[1:])]
-    return words, b"".join([b" ".join([*w, END]) for w in words])
-
-
-def _grams(texts: DataFrame, depth: int) -> DataFrame:
-    """(gram, n): how often each byte follows the ``depth`` before it; the last byte of a gram is its lowest.
+def _grams(raw: bytes) -> np.ndarray:
+    """Each byte of ``raw``, which begins a text, with the ``DEPTH`` before it; the byte itself is the lowest.
 
     Contexts stop at the end of the text before, which they may include.
     """
+    padded = np.frombuffer(END + raw, np.uint8).astype(np.int64)
+    place = np.arange(len(padded))
+    reach = (place - np.maximum.accumulate(np.where(padded == 10, place, 0)))[:-1]
+    gram = padded[1:].copy()
+    for back in range(1, DEPTH + 1):
+        earlier = np.concatenate([np.zeros(back - 1, np.int64), padded[:-back]])[:len(gram)]
+        gram |= np.where(reach >= back - 1, earlier, 0) << (8 * back)
+    return gram
 
-    def count(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-        padded = np.frombuffer(END + raw, np.uint8).astype(np.uint64)
-        since = np.arange(len(padded)) - np.maximum.accumulate(np.where(padded == 10, np.arange(len(padded)), 0))
-        gram, reach = padded[1:].copy(), since[:-1]
-        for back in range(1, depth + 1):
-            earlier = np.concatenate([np.zeros(back - 1, np.uint64), padded[:-back]])
-            gram |= np.where(reach >= back - 1, earlier, np.uint64(0)) << np.uint64(8 * back)
-        return np.unique(gram, return_counts=True)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
+def byte_scores(grams: DataFrame) -> DataFrame:
+    """(gram, log): log10 probability of the last byte of each gram after its longest context in the tree.
 
-        def joined() -> tuple[np.ndarray, np.ndarray]:
-            grams, place = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
-            return grams, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
-
-        for batch in batches:
-            for _, _, data, offsets in text_groups(batch, "text", 8 << 20):
-                parts.append(count(_render(data, offsets)[1]))
-                if len(parts) > 4:
-                    parts[:] = [joined()]
-        if parts:
-            grams, n = joined()
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
-
-    return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class Tree:
-    """States of the tree as an automaton: the next state and the log10 probability by state and byte."""
-
-    step: np.ndarray
-    logs: np.ndarray
-    start: int
-    depth: int
-
-    def read(self, raw: bytes) -> np.ndarray:
-        """Log10 probability of each byte of ``raw``, which begins a text.
-
-        The text is cut into lanes that are read side by side. A lane first
-        reads the bytes before it that a context can reach.
-        """
-        lanes = max(1, min(LANES, len(raw) // 64))
-        width = -(-len(raw) // lanes)
-        padded = np.full(self.depth + lanes * width, 10, np.uint8)
-        padded[self.depth:self.depth + len(raw)] = np.frombuffer(raw, np.uint8)
-        view = np.lib.stride_tricks.as_strided(padded, (self.depth + width, lanes), (1, width))
-        found = np.empty((width, lanes), np.float32)
-        state = np.full(lanes, self.start)
-        for i, column in enumerate(np.ascontiguousarray(view)):
-            at = state * 256 + column
-            if i >= self.depth:
-                found[i - self.depth] = self.logs[at]
-            state = self.step[at]
-        return found.T.reshape(-1)[:len(raw)]
-
-
-def grow_tree(texts: DataFrame, depth: int = DEPTH, share: float = SHARE) -> Tree:
-    """The tree of all ``texts``. Only contexts frequent enough leave the executors."""
-    grams = saved(_grams(texts, depth), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    own = [F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram")) for k in range(depth + 1)]
-    levels = grams.select(F.inline(F.array(*own)), "n").groupBy("k", "gram").agg(F.sum("n").alias("n"))
-    context = F.shiftright("gram", 8)
-    sums = levels.groupBy("k", context.alias("context")).agg(
-        F.sum("n").alias("all"), F.collect_list(F.struct(F.col("gram").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")).alias("next"))
-    rows = sums.where(F.col("all") >= max(2.0, share * total)).collect()
-    # A context that reaches back before its text is one of the shorter ones.
-    return _automaton({_context(r["context"], r["k"]): r for r in rows if r["k"] == 0 or r["context"] >> 8 * (r["k"] - 1)}, depth)
-
-
-def _context(value: int, size: int) -> bytes:
-    return value.to_bytes(8, "big")[8 - size:]
-
-
-def _automaton(found: dict[bytes, dict], depth: int) -> Tree:
-    """Keeps the contexts that pass the divergence tests, with all their parts, and smooths them by their suffix."""
-    raw = {}
-    for context, row in found.items():
-        counts = np.zeros(256)
-        for item in row["next"]:
-            counts[item["byte"]] = item["n"]
-        raw[context] = counts
-    raw.setdefault(b"", np.zeros(256))
-    smooth: dict[bytes, np.ndarray] = {}
-    for context in sorted(raw, key=len):
-        counts = raw[context]
-        kinds = np.count_nonzero(counts) + 1
-        above = smooth[context[1:]] if context else np.full(256, 1 / 256)
-        smooth[context] = (counts + kinds * above) / (counts.sum() + kinds)
-    kept = {b""}
-    for context in raw:
-        if context:
-            size = raw[context].sum()
-            gain = (smooth[context] * np.log(smooth[context] / smooth[context[1:]])).sum()
-            if gain >= EACH_GAIN and gain * size >= TOTAL_GAIN:
-                kept |= {context[i:j] for i in range(len(context)) for j in range(i + 1, len(context) + 1)}
-    states = sorted(kept & set(raw), key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    step = np.zeros((len(states), 256), np.int32)
-    logs = np.empty((len(states), 256), np.float32)
-    for context, i in number.items():
-        # By default a state moves where its suffix would; longer contexts replace that.
-        if context:
-            step[i] = step[number[context[1:]]]
-        logs[i] = np.log10(smooth[context])
-        for byte in range(256):
-            longer = context + bytes([byte])
-            if longer in number:
-                step[i, byte] = number[longer]
-    step[:, 10] = number.get(END, 0)
-    return Tree(step.reshape(-1), logs.reshape(-1), number.get(END, 0), depth)
-
-
-def _chunk_words(docs: DataFrame) -> DataFrame:
-    """(chunk, word, n): the words of each chunk, and how often its training texts have them."""
+    ``grams`` holds one row (gram, n) per gram, with n = 0 for those that no training text has.
+    The prediction of a context is smoothed by that of its suffix.
+    """
+    found = None
+    for size in range(DEPTH + 1):
+        level = grams if size == DEPTH else grams.groupBy(
+            F.col("gram").bitwiseAND(F.lit((1 << 8 * (size + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        if found is None:
+            level = level.withColumns({"above": F.lit(1 / 256), "log": F.lit(0.0)})
+        else:
+            shorter = found.select(F.col("gram").alias("suffix"), F.col("p").alias("above"), "log")
+            level = level.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))).join(shorter, "suffix").drop("suffix")
+        level = level.withColumn("context", F.shiftright("gram", 8))
+        same = Window.partitionBy("context")
+        level = level.withColumns({"all": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same) + 1})
+        # A context that reaches back before its text is one of the shorter ones.
+        whole = F.shiftright("context", 8 * (size - 1)) > 0 if size else F.lit(True)
+        level = level.withColumn("p", F.when(whole, (F.col("n") + F.col("kinds") * F.col("above")) / (F.col("all") + F.col("kinds"))).otherwise(F.col("above")))
+        seen = lambda x: F.sum(F.when(F.col("n") > 0, x).otherwise(0.0)).over(same)
+        rest = F.col("kinds") / (F.col("all") + F.col("kinds"))
+        gain = seen(F.col("p") * F.log(F.col("p") / F.col("above"))) + rest * F.log(rest) * (1 - seen(F.col("above")))
+        state = whole & (F.col("all") >= LEAST) & (gain >= EACH_GAIN) & (gain * F.col("all") >= TOTAL_GAIN) if size else F.lit(True)
+        found = level.withColumn("state", state).select("gram", "p", F.when(F.col("state"), F.log10("p")).otherwise(F.col("log")).alias("log"))
+    return found.select("gram", "log")
+
+
+def _chunk_parts(docs: DataFrame) -> DataFrame:
+    """(chunk, word, gram, n): the words and the grams of each chunk, and how often its training texts have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, Counter] = {}
+        waiting: dict[tuple[int, bool], list[bytes]] = defaultdict(list)
+        sizes: Counter = Counter()
+        grams: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def count(chunk: int, train: bool) -> None:
+            own, n = np.unique(_grams(b"".join(waiting.pop((chunk, train)))), return_counts=True)
+            before = grams.get(chunk, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+            names, place = np.unique(np.concatenate([before[0], own]), return_inverse=True)
+            grams[chunk] = names, np.bincount(place, np.concatenate([before[1], n * train])).astype(np.int64)
+            sizes[chunk, train] = 0
+
         for batch in batches:
             chunks, train = batch.column("chunk").to_pylist(), batch.column("train").to_pylist()
             for first, end, data, offsets in text_groups(batch, "text", 1 << 20):
                 for i in range(end - first):
-                    own = found.setdefault(chunks[first + i], Counter())
+                    key = chunks[first + i], train[first + i]
+                    own = found.setdefault(key[0], Counter())
                     words = [*data[offsets[i]:offsets[i + 1]].lower().split(), END]
-                    if train[first + i]:
-                        own.update(words)
-                    else:
-                        own.update(dict.fromkeys(words, 0))
+                    own.update(words if key[1] else dict.fromkeys(words, 0))
+                    waiting[key].append(b" ".join(words))
+                    sizes[key] += len(waiting[key][-1])
+                    if sizes[key] > COUNT_BYTES:
+                        count(*key)
+        for key in list(waiting):
+            count(*key)
         for chunk, counts in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(counts), pa.int64()), pa.array(list(counts), pa.binary()),
-                                              pa.array(list(counts.values()), pa.int64())], ["chunk", "word", "n"])
+            many = len(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(many, chunk)), pa.array(list(counts), pa.binary()), pa.nulls(many, pa.int64()),
+                                              pa.array(list(counts.values()), pa.int64())], names)
+            own, n = grams[chunk]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), chunk)), pa.nulls(len(own), pa.binary()), pa.array(own), pa.array(n)], names)
 
-    return docs.mapInArrow(run, "chunk long, word binary, n long")
+    names = ["chunk", "word", "gram", "n"]
+    return docs.mapInArrow(run, "chunk long, word binary, gram long, n long")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -193,46 +131,56 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     count as empty and consist of their end. Repeated rows count repeatedly.
     Without training texts no token is known and all bytes are equally likely.
 
-    Documents are dealt to chunks of about ``chunk_bytes``; only the words that
-    a chunk has are looked up for it, so no task needs the whole vocabulary.
+    Documents are dealt to chunks of about ``chunk_bytes``; only the words and
+    contexts that a chunk has are looked up for it, so no task needs the whole
+    vocabulary or tree.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     body = docs.select(F.col(id_column).alias("id"), text.alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("train"))
-    tree = grow_tree(body.where("train"))
     chunks = 1 + (body.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes
     body = body.withColumn("chunk", F.pmod(F.xxhash64("id", F.length("text")), F.lit(chunks)))
     same = Window.partitionBy("word")
-    words = _chunk_words(body.repartition(int(chunks), "chunk")).withColumns({
+    parts = saved(_chunk_parts(body.repartition(int(chunks), "chunk")), "parts")
+    words = parts.where("word is not null").select("chunk", "word", "n").withColumns({
         "count": F.sum("n").over(same), "first": F.col("chunk") == F.min("chunk").over(same)})
     words = saved(words, "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("first") & (F.col("count") > 0))).first()
 
+    grams = parts.where("gram is not null").select("chunk", "gram", "n")
+    logs = saved(byte_scores(saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")), "tree")
+    none = lambda kind: F.lit(None).cast(kind)
+    known = words.select("chunk", "word", "count", none("long").alias("gram"), none("double").alias("log")).union(
+        grams.join(logs, "gram").select("chunk", none("binary"), none("long"), "gram", "log"))
+
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        counts = dict(zip(right.column("word").to_pylist(), right.column("count").to_pylist()))
+        own = right.filter(pc.is_valid(right.column("word")))
+        counts = dict(zip(own.column("word").to_pylist(), own.column("count").to_pylist()))
+        own = right.filter(pc.is_valid(right.column("gram")))
+        grams, logs = own.column("gram").to_numpy(), own.column("log").to_numpy()
+        order = np.argsort(grams)
+        grams, logs = grams[order], logs[order]
         out = []
-        spelled = DISCOUNT * distinct / total if total else 1.0
         for batch in left.combine_chunks().to_batches():
             for first, end, data, offsets in text_groups(batch, "text", 2 << 20):
-                texts, raw = _render(data, offsets)
-                tokens = [w for own in texts for w in (*own, END)]
-                known = np.fromiter(map(counts.__getitem__, tokens), np.int64, len(tokens))
-                ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + np.fromiter((t != END for t in tokens), np.int64, len(tokens)))
-                begins = np.concatenate([[0], ends[:-1]])
-                spelling = np.add.reduceat(tree.read(raw).astype(float), begins)
-                base = np.log10((known + 1) / (total + distinct + 1))
-                score = np.logaddexp(np.log(np.maximum(known - DISCOUNT, 1e-300) / max(total, 1)), np.log(spelled) + spelling * np.log(10)) / np.log(10)
-                sizes = np.array([len(t) + 1 for t in texts])
+                texts = [[*data[a:b].lower().split(), END] for a, b in zip(offsets, offsets[1:])]
+                sizes = np.fromiter(map(len, texts), np.int64, len(texts))
                 cuts = np.cumsum(sizes) - sizes
+                seen = np.fromiter((counts[w] for own in texts for w in own), np.int64, sizes.sum())
+                base = np.log10((seen + 1) / (total + distinct + 1))
+                raw = b"".join([b" ".join(own) for own in texts])
+                begins = np.concatenate([[0], np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)[:-1] + 1])
+                names_, place = np.unique(_grams(raw), return_inverse=True)
+                score = np.add.reduceat(logs[np.searchsorted(grams, names_)][place], begins)
                 rows = batch.slice(first, end - first)
                 out.append(pa.table([rows.column("id"), pa.array([not x for x in rows.column("train").to_pylist()]), pa.array(sizes),
-                                     pa.array(np.add.reduceat((known > 0).astype(np.int64), cuts)), pa.array(np.full(len(sizes), total)),
-                                     pa.array(np.add.reduceat(base, cuts)), pa.array(np.add.reduceat(score, cuts))], names=names))
+                                     pa.array(np.add.reduceat((seen > 0).astype(np.int64), cuts)), pa.array(np.full(len(sizes), total)),
+                                     pa.array(np.add.reduceat(base, cuts)), pa.array(score)], names=names))
         return pa.concat_tables(out) if out else pa.table({n: [] for n in names})
 
     names = [id_column, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return body.groupBy("chunk").cogroup(words.select("chunk", "word", "count").groupBy("chunk")).applyInArrow(run, schema)
+    return body.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(run, schema)
 
 
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -129,6 +129,16 @@ def test_suffix_tree_base_score_and_probabilities(docs, texts):
         assert -math.inf < r["score"] <= 0
 
 
+def test_suffix_tree_reads_what_comes_before(spark):
+    """Frequent words score by the text before them, and a rare context counts in a large table."""
+    rng = random.Random(6)
+    rows = ["red fox", "tan cat"] * 300 + ["azjv"] * 60 + [" ".join("".join(rng.choices("abcdefghijklmnopkv", k=6)) for _ in range(1500)) for _ in range(100)]
+    asked = ["red fox", "red cat", "bzjv", "bzjk"]
+    docs = spark.createDataFrame([*enumerate(asked), *enumerate(rows, 10)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in suffixtree.score_texts(docs, F.col("doc_id") < 10).collect()}
+    assert got[0] > got[1] + 1 and got[2] > got[3] + 1
+
+
 def test_token_counts_over_block_borders(docs, texts):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     encoded = bpe.encode(docs.select("doc_id", "text"), ranks)

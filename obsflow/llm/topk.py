@@ -85,9 +85,10 @@ def largest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         for first in range(0, len(a.rows), 256):
             rows = a.rows[first:first + 256]
             scores = q[rows] @ p[b.rows].T
-            if len(b.rows) > k + 1:
-                # One more than asked for, as the query's own row may be among them.
-                least = np.partition(scores, -(k + 1), axis=1)[:, -(k + 1)]
+            # However many rows have the query's id, they take no place among the best.
+            scores[ids[b.rows] == query_ids[rows][:, None]] = -np.inf if exact else np.iinfo(scores.dtype).min
+            if len(b.rows) > k:
+                least = np.partition(scores, -k, axis=1)[:, -k]
             else:
                 least = scores.min(axis=1)
             who, at = np.nonzero(scores >= np.maximum(least, worst[rows])[:, None])

@@ -44,3 +44,14 @@ def test_top_products_match_all_pairs(spark, vectors):
         assert [(-r["score"], r["vec_id"]) for r in got if r["query_id"] == query] == best
     assert topk.top_products(frame.where("false"), F.lit(True)).count() == 0
     assert vectorgraph.near_duplicate_vectors(frame.where("false")).count() == 0
+
+
+def test_copies_of_a_query_displace_no_neighbour(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, x.tolist()) for i, x in enumerate(rng.normal(size=(600, 8)))]
+    rows += [(0, (np.array(rows[0][1]) * 3).tolist())] * 9
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = [(i, np.floor(np.array(v) * 256)) for i, v in rows]
+    best = sorted((-int(q @ x), i) for q in (whole[0][1], whole[-1][1]) for i, x in whole if i)[:5]
+    got = topk.top_products(frame, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    assert [(-r["score"], r["vec_id"]) for r in got] == best

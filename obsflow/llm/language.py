@@ -28,6 +28,8 @@ EVIDENCE = 40.0
 #: Pages that a level of the host hierarchy counts for in the level below.
 WEIGHT = 5.0
 HIDDEN = re.compile(rb"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+#: Comments and scripts are matched first, so that a declaration inside them does not count.
+DECLARED = re.compile(rb"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})", re.S | re.I)
 
 
 def _slots(text: bytes) -> np.ndarray:
@@ -36,6 +38,11 @@ def _slots(text: bytes) -> np.ndarray:
     return ((raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(2654435761)) >> np.uint32(16)
 
 
+def _declared(page: bytes) -> str:
+    """The language that the page's root element declares, or an empty text."""
+    return next((m[2].decode().lower() for m in DECLARED.finditer(page) if m[2]), "")
+
+
 def letter_table(labelled: DataFrame, languages: list[str], text_column: str = "text", label_column: str = "lang",
                  fit_rows: int = FIT_ROWS) -> np.ndarray:
     """Log-probability of each slot (row) by language (column), from about ``fit_rows`` labelled texts."""
@@ -77,21 +84,21 @@ def identify(pages: DataFrame, letters: np.ndarray, languages: list[str], id_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, declared = [], []
             for first, end, data, offsets in text_groups(batch, "html", 4 << 20):
                 for i in range(end - first):
-                    slots = _slots(HIDDEN.sub(b" ", data[offsets[i]:offsets[i + 1]]))
+                    page = data[offsets[i]:offsets[i + 1]]
+                    declared.append(_declared(page))
+                    slots = _slots(HIDDEN.sub(b" ", page))
                     found.append(letters[slots].mean(axis=0) * min(len(slots), EVIDENCE) if len(slots) > 1 else np.zeros(many))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64()))], ["id", "url", "declared", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(declared, pa.string()), pa.array(found, pa.list_(pa.float64()))], ["id", "url", "declared", "text"])
 
-    html = F.col(html_column)
-    declared = F.lower(F.regexp_extract(F.substring(html, 1, 2000), r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})", 1))
     kind = pages.schema[id_column].dataType.simpleString()
-    read = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), declared.alias("declared"), html.alias("html")).mapInArrow(
+    read = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html")).mapInArrow(
         run, f"id {kind}, url string, declared string, text array<double>")
     host = F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
     read = read.withColumn("host", F.coalesce(host, F.lit(""))).withColumns({
-        "declared": F.coalesce("declared", F.lit("")), "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1),
+        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1),
         "first": _softmax(F.col("text"))})
     read = saved(read, "page_evidence")
     sums = [F.sum(F.col("first")[i]).alias(f"s{i}") for i in range(many)]

@@ -171,11 +171,13 @@ def test_page_languages_join_the_evidence(spark, docs):
     rng = random.Random(4)
     pages = [(i, f"http://www.{'de' if i % 2 else 'en'}host.example/{i}", f"<html lang='{'de' if i % 2 else 'en'}'><p>{sentence(rng, 'de' if i % 2 else 'en', 40)}</p>")
              for i in range(40)]
-    pages += [(40, "http://www.dehost.example/x", "<html><script>the the the</script>"), (41, None, None)]
+    pages += [(40, "http://www.dehost.example/x", "<html><script>the the the</script>"), (41, None, None),
+              (42, None, f"<!-- {'x ' * 3000}<html lang='en'> -->\n<HTML class=a\n lang=DE-at><p>"), (43, None, "<p>a<script>'<html lang=en>'</script>")]
     letters = language.letter_table(docs, ["de", "en"])
     got = {r["page_id"]: r for r in language.identify(spark.createDataFrame(pages, "page_id long, url string, html string"), letters, ["de", "en"]).collect()}
-    assert len(got) == 42 and all(got[i]["language"] == ("de" if i % 2 else "en") for i in range(40))
+    assert len(got) == 44 and all(got[i]["language"] == ("de" if i % 2 else "en") for i in range(40))
     assert got[40]["language"] == "de" and got[41]["host"] is None
+    assert [got[i]["declared"] for i in (40, 41, 42, 43)] == [None, None, "de", None]
 
 
 def test_empty_tables(docs):

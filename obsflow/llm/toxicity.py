@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -165,13 +165,13 @@ def _scored(docs: DataFrame, stems: dict[str, float]) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
-EVIDENCE = ["total", "share", "clauses", "size"]
+EVIDENCE = ["total", "share", "clauses"]
 
 
 def _evidence() -> list[Column]:
     """The inputs of the last step: how much was found, and for how long a text."""
     return [F.log1p("total").alias("total"), F.log1p(F.col("total") * 1000 / (F.col("size") + 100)).alias("share"),
-            F.log1p("clauses").alias("clauses"), (F.log1p("size") * F.signum("total")).alias("size")]
+            F.log1p("clauses").alias("clauses")]
 
 
 def fit_logistic(values: np.ndarray, labels: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
@@ -199,8 +199,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: Column, id_column
     id. ``found`` is the weight of all that the grammar matched, in ``clauses``
     clauses. Empty, NULL and clean texts get the score of a text without a
     match, repeated rows the same score each. Without labels of both kinds
-    every text gets the share of toxic labels, or one half. Other columns of
-    ``docs`` are ignored.
+    every text gets about the share of toxic labels, and a quarter without any.
+    Other columns of ``docs`` are ignored.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.where(F.col(id_column).isNotNull() & F.col("toxic").isin(0, 1)).where(train).select(F.col(id_column).alias("id"), "toxic")
@@ -212,7 +212,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: Column, id_column
     if 0 < toxic.sum() < len(toxic):
         weights = fit_logistic(rows[EVIDENCE].to_numpy(float), toxic)
     else:
-        weights = np.array([math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5)), *[0.0] * len(EVIDENCE)])
+        weights = np.array([math.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 1.5)), *[0.0] * len(EVIDENCE)])
     margin = sum((e * float(w) for e, w in zip(_evidence(), weights[1:])), F.lit(float(weights[0])))
     return _scored(texts, stems).select(F.col("id").alias(id_column), (1 / (1 + F.exp(-margin))).alias("score"),
                                         F.col("total").alias("found"), "clauses")

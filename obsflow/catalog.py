@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from obsflow import session
 from obsflow.operators import messages as msg
-from obsflow.operators import registry, reports
+from obsflow.operators import nearby, registry, reports
 from obsflow.operators.dedupe import keep_earliest
 from obsflow.plans import cleaning, features
 from obsflow.schemas import RAW_COLUMNS
@@ -281,6 +281,11 @@ def registry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_duplicates(_table(spark, data_dir, "locations"))
 
 
+def nearest_places(spark: SparkSession, data_dir: str, neighbours: int = 3) -> DataFrame:
+    """For each registered city, the nearest other ones with their distance."""
+    return nearby.nearest_places(nearby.registered_places(_table(spark, data_dir, "locations")), neighbours)
+
+
 def location_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered location: raw rows naming it and its last reading."""
     return registry.location_activity(_table(spark, data_dir, "locations"), _raw(spark, data_dir))

@@ -40,6 +40,13 @@ OFFSETS = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+REJECTS = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
 RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),
     T.StructField("location_id", T.LongType()),

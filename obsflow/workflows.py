@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from obsflow import session
 from obsflow.operators import messages as msg
-from obsflow.plans import cleaning, ingestion, modelling
-from obsflow.schemas import FOLLOWER_GROUP, RAW, RAW_COLUMNS, READINGS_TOPIC
+from obsflow.operators import nearby
+from obsflow.operators.asof import with_latest_before
+from obsflow.plans import cleaning, forecasting, ingestion, modelling, smoothing
+from obsflow.schemas import FOLLOWER_GROUP, RAW, RAW_COLUMNS, READING, READINGS_TOPIC
 from obsflow.sources import cleaned as stored
-from obsflow.sources import layers, positions, service, tables
+from obsflow.sources import commits, layers, positions, queries, service, tables, warehouse
 from obsflow.sources.topic import read_topic_stream
-from obsflow.streaming import drain, views
+from obsflow.streaming import drain, exactly_once, live_cleaned, views
 
 _TRAINED: dict[tuple, modelling.Trained] = {}
 
@@ -156,6 +158,30 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                         ["city", "hour_start"])
 
 
+def stream_clean(spark: SparkSession, data_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """A cleaned table fed by the topic alone, in which late readings correct the means after them."""
+    session.prepare(spark)
+    base = session.run_dir(spark, "stream_clean")
+    stream = read_topic_stream(spark, _path(data_dir, "topic_messages"), max_per_trigger=max_per_trigger)
+    live_cleaned.follow(spark, stream, f"{base}/cleaned", f"{base}/checkpoint")
+    return live_cleaned.read(spark, f"{base}/cleaned")
+
+
+def crash_safe_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic although a first run stops between writing and committing; return the rows gained.
+
+    The first run only stages its rows.  The second one starts from the same
+    committed positions, and the third one, from those it reached, adds nothing.
+    """
+    session.prepare(spark)
+    base = session.run_dir(spark, "crash_safe")
+    topic, offsets, table = _path(data_dir, "topic_messages"), _read(spark, data_dir, "consumer_offsets"), f"{base}/raw"
+    exactly_once.stage(spark, exactly_once.topic_from(spark, topic, offsets), table, f"{base}/stopped")
+    for run in ("second", "third"):
+        exactly_once.load(spark, topic, table, f"{base}/{run}", offsets)
+    return commits.read_rows(spark, table)
+
+
 # Incremental maintenance -------------------------------------------------
 
 def _batch_from_topic(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -236,6 +262,47 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.describe(spark, base)
 
 
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direct path on catalog tables: responses without a load time into raw, then the cleaned table from it.
+
+    Both schemas are new ones of this run, so they start empty.
+    """
+    readings = msg.flatten(_read(spark, data_dir, "api_responses"))
+    base = session.run_dir(spark, "warehouse")
+    run = base.rsplit("/", 1)[1]
+    places = warehouse.Warehouse(base, f"raw_{run}", f"cleaned_{run}")
+    warehouse.create(spark, places)
+    warehouse.insert_readings(readings.select(*READING), places)
+    warehouse.rebuild_cleaned(spark, places)
+    warehouse.create(spark, places)
+    return spark.table(places.cleaned)
+
+
+def _stored_cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The cleaned table, built once in a folder of this run and read from there."""
+    path = session.run_dir(spark, name) + "/weather_observations_cleaned"
+    cleaning.run_clean(tables.read_raw(spark, data_dir), path)
+    return stored.read(spark, path)
+
+
+def neighbour_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each cleaned reading, the latest one of the nearest registered city that is not later."""
+    locations = _read(spark, data_dir, "locations")
+    readings = _stored_cleaned(spark, data_dir, "neighbours").where("city is not null and observed_at is not null")
+    readings = readings.select("city", "observed_at", "temperature_c")
+    nearest = nearby.nearest_places(nearby.registered_places(locations), 1).select("city", "neighbour_city")
+    found = with_latest_before(readings.join(nearest, "city", "left"), readings.withColumn("neighbour_city", F.col("city")), "neighbour_city",
+                               "observed_at", ["observed_at", "temperature_c"], "neighbour")
+    return found.select("city", "observed_at", "temperature_c", "neighbour_city", F.col("neighbour.observed_at").alias("neighbour_observed_at"),
+                        F.col("neighbour.temperature_c").alias("neighbour_temp_c"))
+
+
+def query_scan(spark: SparkSession, data_dir: str, text: str = queries.MODEL_COLUMNS, parameters: dict | None = None) -> DataFrame:
+    """Run a query text over the cleaned table, by default the one that loads the model's columns."""
+    session.prepare(spark)
+    return queries.query_table(_stored_cleaned(spark, data_dir, "query_scan"), "weather_observations_cleaned", text, parameters)
+
+
 def compact_raw_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite raw into folders by observation date; return the new version read back."""
     raw = tables.read_raw(spark, data_dir)
@@ -301,6 +368,21 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.walk_forward(stored.read(spark, f"{base}/cleaned"), f"{base}/features")
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's forecasts for the latest fifth of the readings, each with a range that should hold 80 % of targets."""
+    t = _trained(spark, data_dir, "time")
+    part = lambda name: t.split.where((F.col("split") == name) & F.col("complete"))
+    scored = forecasting.predict_ranges(t.model, part("train"), part("test"))
+    return scored.select("city", "observed_at", "target_next_temp", "model_pred", "low_temp", "high_temp")
+
+
+def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of exponentially smoothed forecasts for ten weights, the best of which is chosen on earlier readings."""
+    session.prepare(spark)
+    session.ship_package(spark)
+    return smoothing.scored_weights(_stored_cleaned(spark, data_dir, "smoothed"))
+
+
 def forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's next temperature, forecast from its latest complete reading."""
     t = _trained(spark, data_dir, "series")

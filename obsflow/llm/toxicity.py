@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,18 +105,28 @@ def clause_score(clause: str, stems: dict[str, float]) -> float:
     return total * GRAMMAR.final.get(state, 1.0)
 
 
-def text_score(text: str, stems: dict[str, float], starts: re.Pattern) -> tuple[float, int]:
+def finder(stems: Iterable[str]) -> ahocorasick.Automaton:
+    """Finds stems and threats in a text in one pass, however many there are."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for word in [*stems, *WORDS["threat"].split()]:
+        automaton.add_word(word)
+    automaton.make_automaton()
+    return automaton
+
+
+def text_score(text: str, stems: dict[str, float], find: ahocorasick.Automaton) -> tuple[float, int]:
     """Sum of the clause scores of a text, and how many clauses have one.
 
-    Only clauses in which ``starts`` finds a stem or a threat are read by the grammar.
+    Only clauses in which ``find`` finds something are read by the grammar.
     """
     text, at, total, clauses = text.lower(), 0, 0.0, 0
-    while found := starts.search(text, at):
-        first = max(text.rfind(end, at, found.start()) for end in ".!?;\n") + 1
-        end = CLAUSE_ENDS.search(text, found.end())
-        end = end.start() if end else len(text)
-        score = clause_score(text[max(first, at):end], stems)
-        total, clauses, at = total + score, clauses + (score > 0), end
+    for last, length in find.iter(text):
+        if last >= at:
+            first = max(text.rfind(end, at, last + 1 - length) for end in ".!?;\n") + 1
+            end = CLAUSE_ENDS.search(text, last + 1)
+            end = end.start() if end else len(text)
+            score = clause_score(text[max(first, at):end], stems)
+            total, clauses, at = total + score, clauses + (score > 0), end
     return total, clauses
 
 
@@ -152,11 +163,10 @@ def learn_stems(docs: DataFrame, least: float = 20.0, most: int = 500) -> dict[s
 
 def _scored(docs: DataFrame, stems: dict[str, float]) -> DataFrame:
     """(id, total, clauses, size) of every text; a NULL text counts as empty."""
-    starts = re.compile("|".join(map(re.escape, sorted([*stems, *WORDS["threat"].split()], key=lambda s: (-len(s), s)))))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = finder(stems)
         for batch in batches:
-            found = [(*text_score(text, stems, starts), len(text)) for text in ((x.as_py() or "") for x in batch.column("text"))]
+            found = [(*text_score(text, stems, find), len(text)) for text in ((x.as_py() or "") for x in batch.column("text"))]
             total, clauses, size = (list(x) for x in zip(*found)) if found else ([], [], [])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.float64()), pa.array(clauses, pa.int64()),
                                               pa.array(size, pa.int64())], ["id", "total", "clauses", "size"])
@@ -205,7 +215,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: Column, id_column
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = labels.where(F.col(id_column).isNotNull() & F.col("toxic").isin(0, 1)).where(train).select(F.col(id_column).alias("id"), "toxic")
     share = fit_rows / max(known.count(), fit_rows)
-    chosen = saved(texts.join(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))), "id"), "toxic_texts")
+    # About fit_rows ids and labels at most, so they can be sent to every executor.
+    sample = F.broadcast(known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))))
+    chosen = saved(texts.join(sample, "id"), "toxic_texts")
     stems = learn_stems(chosen.select("text", "toxic"))
     rows = _scored(chosen, stems).select("id", *_evidence()).join(chosen.select("id", "toxic").distinct(), "id").select(*EVIDENCE, "toxic").toPandas()
     toxic = rows["toxic"].to_numpy(float)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +76,9 @@ def reading_messages(responses: DataFrame) -> DataFrame:
 
 
 def publish_readings(responses: DataFrame, topic_location: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None, earlier: Sequence[str] = ()) -> int:
+                     options: dict[str, str] | None = None) -> int:
     """Publish one message per usable response and count them; raises when any publish fails."""
-    return topic.publish(reading_messages(responses), topic_location, READINGS_TOPIC, fmt, options, earlier=earlier)
+    return topic.publish(reading_messages(responses), topic_location, READINGS_TOPIC, fmt, options)
 
 
 def touched_cities(batch: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def refresh(spark: SparkSession, responses: DataFrame, places: Places,
     stage that fails ends the pass, and readers keep the previous cleaned table.
     """
     tables.create_raw_table(spark, places.raw[-1])
-    published = publish_readings(responses, places.topic[-1], earlier=places.topic[:-1])
+    published = publish_readings(responses, places.topic[-1])
     run = drain.drain_topic(spark, places.topic, places.raw[-1], places.checkpoint, reject_path=places.rejects,
                             offsets_path=places.positions, start_from=start_from)
     counts = cleaning.run_clean(read_raw_sources(spark, places.raw), places.cleaned)

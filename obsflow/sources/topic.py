@@ -1,21 +1,19 @@
 """The readings topic: publish, read as a batch, read as a stream.
 
 Offline, a topic is a folder of Parquet files with Kafka's record columns
-(``topic, partition, offset, key, value, published_at``); a single stored
-Parquet file works too.  With ``fmt="kafka"`` the same functions use Spark's
+(``topic, partition, offset, key, value, published_at``), of which those that
+a file lacks are NULL; a single stored Parquet file works too.  With ``fmt="kafka"`` the same functions use Spark's
 Kafka source and sink (the connector must be on the classpath) and decode
 ``key``/``value`` from bytes to text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.schemas import READINGS_TOPIC, TOPIC
-from obsflow.session import is_file, path_exists
+from obsflow.session import is_file
 
 
 def _stream_path(spark: SparkSession, location: str) -> str:
@@ -61,30 +59,21 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
 
 
 def publish(messages: DataFrame, location: str, topic: str = READINGS_TOPIC,
-            fmt: str = "parquet", options: dict[str, str] | None = None, partitions: int = 12,
-            earlier: Sequence[str] = ()) -> int:
+            fmt: str = "parquet", options: dict[str, str] | None = None) -> int:
     """Append unkeyed messages (a ``value`` column) to the topic and wait for delivery.
 
     The write is synchronous: it returns once every record is stored and
-    raises if any write fails.  In a stored topic the messages are dealt to
-    ``partitions`` by a hash of their value, with offsets above all that are
-    stored at ``location`` or in the ``earlier`` folders of the same topic;
-    offsets may skip numbers.  Returns how many messages were published.
+    raises if any write fails.  Kafka gives its records a partition and an
+    offset; in a stored topic they have none, and readers keep track of the
+    files they have read in their checkpoint.  Returns how many messages were
+    published.
     """
     sent = Observation("published")
     messages = messages.observe(sent, F.count(F.lit(1)).alias("messages"))
     if fmt == "kafka":
         (messages.select(F.col("value").cast("string"))
          .write.format("kafka").options(**(options or {})).option("topic", topic).save())
-        return sent.get["messages"]
-    spark, first = messages.sparkSession, 0
-    for place in [*earlier, location]:
-        if path_exists(spark, place):
-            above = read_topic(spark, place).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
-            first = max(first, above)
-    records = messages.select(
-        F.lit(topic).alias("topic"), F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.monotonically_increasing_id() + first).alias("offset"), F.lit(None).cast("string").alias("key"), "value",
-        F.current_timestamp().alias("published_at"))
-    records.write.mode("append").parquet(location)
+    else:
+        (messages.select(F.lit(topic).alias("topic"), "value", F.current_timestamp().alias("published_at"))
+         .write.mode("append").parquet(location))
     return sent.get["messages"]

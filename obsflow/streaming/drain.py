@@ -44,7 +44,8 @@ def from_committed(stream: DataFrame, offsets: DataFrame, group_id: str,
                    topic: str) -> DataFrame:
     """Keep records at or after the group's committed offset of their partition.
 
-    Partitions the group never committed start at their earliest record.
+    Partitions the group never committed start at their earliest record, and
+    records of a stored topic that have no partition are all kept.
     That side has one row per partition, so it is joined by broadcast.
     """
     committed = (offsets.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
@@ -89,7 +90,8 @@ def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoin
             for r in read.collect():
                 run.loaded += r["messages"] - r["rejected"]
                 run.rejected += r["rejected"]
-                run.next_offsets[r["partition"]] = max(r["next"], run.next_offsets.get(r["partition"], 0))
+                if r["partition"] is not None:
+                    run.next_offsets[r["partition"]] = max(r["next"], run.next_offsets.get(r["partition"], 0))
         finally:
             c.unpersist()
 

@@ -6,6 +6,7 @@ them visible and moves the positions (see ``sources.commits``).  A run that was
 stopped can be repeated in two ways.  With its checkpoint it continues, and a
 batch that was already staged is not written again.  With a new checkpoint it
 reads again from the committed positions, and what the stopped run staged never counts.
+Messages without a partition have no position, so for them only the checkpoint counts.
 """
 
 from __future__ import annotations
@@ -65,7 +66,7 @@ def publish(spark: SparkSession, table: str, checkpoint: str, group_id: str, top
     if new:
         rows = spark.read.schema(RAW).parquet(*[f"{f}/rows" for f in new]).select(F.col("topic_partition").alias("partition"), F.col("topic_offset").alias("offset"))
         rejects = spark.read.schema(REJECTS).parquet(*[f"{f}/rejects" for f in new]).select("partition", "offset")
-        reached = rows.unionByName(rejects).groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
+        reached = rows.unionByName(rejects).where("partition is not null").groupBy("partition").agg((F.max("offset") + 1).alias("next")).collect()
         commits.commit(spark, table, group_id, topic, {r["partition"]: r["next"] for r in reached}, new)
     return len(new)
 

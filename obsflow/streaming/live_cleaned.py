@@ -38,6 +38,11 @@ Changed = Row(*[column.split()[0] for column in OUTPUT.split(", ")])
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
+def _published(reading: tuple) -> list[int]:
+    """What decides between copies; a missing partition or offset comes first."""
+    return [-1 if x is None else x for x in reading[1:4]]
+
+
 class Series:
     """A city's readings in time order, loaded from the state a day at a time."""
 
@@ -59,7 +64,7 @@ class Series:
         rows = self.day(number)
         i = bisect_left(rows, reading[0], key=lambda r: r[0])
         if i < len(rows) and rows[i][0] == reading[0]:
-            if rows[i][1:4] <= reading[1:4]:
+            if _published(rows[i]) <= _published(reading):
                 return False
             rows[i] = reading
         else:
@@ -133,7 +138,7 @@ def changes(topic_stream: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason")
     at = F.coalesce(F.unix_micros(F.col("observed_at").cast("timestamp")), F.lit(NO_TIME))
     # Bad messages need no series; they are spread over keys of their own.
-    spread = F.when(F.col("reason").isNotNull(), F.pmod("offset", F.lit(64))).otherwise(-1)
+    spread = F.when(F.col("reason").isNotNull(), F.pmod(F.xxhash64("value"), F.lit(64))).otherwise(-1)
     found = (rows.withColumns({"at": at, "series": F.coalesce("city", F.lit("")), "unnamed": F.col("city").isNull(), "spread": spread})
              .groupBy("series", "unnamed", "spread").transformWithState(CityReadings(), OUTPUT, "Update", "None"))
     return (found.withColumn("observed_at", F.when(F.col("at") != NO_TIME, F.timestamp_micros("at").cast("timestamp_ntz")))

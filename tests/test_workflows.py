@@ -103,7 +103,7 @@ def test_published_values_follow_the_stored_topic(spark, data_dir, tmp_path):
         ingestion.publish_readings(responses, location)
         stored = topic.read_topic(spark, location)
         assert sorted(r["value"] for r in stored.collect()) == sorted(expected * times)
-        assert stored.select("partition", "offset").distinct().count() == len(expected) * times
+        assert stored.where("topic = 'weather-readings' and key is null and partition is null and published_at is not null").count() == len(expected) * times
 
 
 def files_below(path):

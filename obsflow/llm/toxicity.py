@@ -130,13 +130,15 @@ def text_score(text: str, stems: dict[str, float], find: ahocorasick.Automaton)
     return total, clauses
 
 
-def learn_stems(docs: DataFrame, least: float = 20.0, most: int = 500) -> dict[str, float]:
+def learn_stems(docs: DataFrame, least: float = 20.0, times: float = 5.0, share: float = 0.005, most: int = 500) -> dict[str, float]:
     """Beginnings of words that mark toxic texts, with strengths up to 1.
 
-    ``docs`` holds (text, toxic). A stem counts once for each text. Its
-    likelihood ratio of being tied to the label must reach ``least``; of stems
-    that begin alike the clearest one stays, so at most ``most`` are returned.
+    ``docs`` holds (text, toxic). A stem counts once for each distinct text. It
+    must be in at least ``share`` of the toxic ones, ``times`` as often as in
+    others, and its likelihood ratio of being tied to the label must reach
+    ``least``. Of stems that begin alike the clearest one stays, ``most`` in all.
     """
+    docs = docs.dropDuplicates(["text", "toxic"])
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}]{3,})"), 1))
     parts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
         F.sequence(F.lit(SHORTEST), F.least(F.length(w), F.lit(LONGEST))), lambda n: F.substring(w, F.lit(1), n)))))
@@ -150,7 +152,7 @@ def learn_stems(docs: DataFrame, least: float = 20.0, most: int = 500) -> dict[s
     ratio = 2 * (tied(a, seen, toxic) + tied(b, seen, clean)
                  + tied(toxic - a, toxic + clean - seen, toxic) + tied(clean - b, toxic + clean - seen, clean))
     counts = docs.select("toxic", F.explode(parts).alias("stem")).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts"))
-    found = (counts.where(a / toxic > b / clean).withColumn("ratio", ratio).where(F.col("ratio") >= least)
+    found = (counts.where((a / toxic > times * b / clean) & (a >= share * toxic)).withColumn("ratio", ratio).where(F.col("ratio") >= least)
              .orderBy(F.desc("ratio"), F.desc(F.length("stem")), "stem").limit(20 * most).collect())
     stems: dict[str, float] = {}
     for row in found:

@@ -55,3 +55,25 @@ def test_copies_of_a_query_displace_no_neighbour(spark):
     best = sorted((-int(q @ x), i) for q in (whole[0][1], whole[-1][1]) for i, x in whole if i)[:5]
     got = topk.top_products(frame, F.col("vec_id") == 0, 5).orderBy("rank").collect()
     assert [(-r["score"], r["vec_id"]) for r in got] == best
+
+
+@pytest.mark.parametrize("sizes", [[100] * 30, [1200] + [1] * 2400])
+def test_dense_groups_keep_their_links(spark, monkeypatch, sizes):
+    monkeypatch.setattr(vectorgraph, "SHARD_ROWS", 300 if len(sizes) > 30 else vectorgraph.SHARD_ROWS)
+    monkeypatch.setattr(vectorgraph, "CROWD", 900 if len(sizes) > 30 else vectorgraph.CROWD)
+    rng = np.random.default_rng(8)
+    heads = np.repeat(rng.normal(size=(len(sizes), 32)), sizes, axis=0)
+    units = heads + rng.normal(size=heads.shape) * 0.15
+    frame = spark.createDataFrame([(i, v.tolist(), "clash", 0) for i, v in enumerate(units)], "vec_id long, embedding array<double>, node string, links int")
+    got = vectorgraph.near_duplicate_vectors(frame).orderBy("vec_id").toPandas()
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = units @ units.T >= 0.9
+    assert got["n_links"].sum() >= 0.99 * (near.sum() - len(near)) > 80_000
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    assert (got["component_id"] == np.repeat(first, sizes)).mean() > 0.99
+
+
+def test_repeated_ids_each_count(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.01]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    got = vectorgraph.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"], r["n_links"]) for r in got) == [(1, 2), (1, 2), (1, 2), (2, 0)]

@@ -106,6 +106,8 @@ class Encoder:
 
     #: Pieces kept before the cache starts anew.
     KEEP = 400_000
+    #: Pieces merged at once, which bounds the memory this takes.
+    AT_ONCE = 16_384
 
     def __init__(self, ranks: bytes) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
@@ -194,9 +196,10 @@ class Encoder:
         first = 0
         for width in (8, 12, 16, 24, 40):
             after = bisect_right(new, width, key=len)
-            found = self.merge_all(new[first:after], width) if after > first else []
-            self.learn(new[first:after], found)
-            first = after
+            while first < after:
+                some = new[first:min(first + self.AT_ONCE, after)]
+                self.learn(some, self.merge_all(some, width))
+                first += len(some)
         self.learn(new[first:], map(self.merge, new[first:]))
         slot = np.fromiter(map(slots.__getitem__, pieces), np.int64, len(pieces))
         bounds = np.array(self.ends)
@@ -241,7 +244,7 @@ def encode(docs: DataFrame, ranks: bytes, text_column: str = "text", with_offset
         lengths = np.zeros(max(own.tokens) + 1, np.int64)
         lengths[list(own.tokens)] = [len(t) for t in own.tokens.values()]
         for batch in batches:
-            for first, end, data, offsets in text_groups(batch, text_column, 2 << 20):
+            for first, end, data, offsets in text_groups(batch, text_column, 1 << 20):
                 ids, cuts = own.encode(data, offsets)
                 columns = [ids.astype("<u4")]
                 if with_offsets:

@@ -77,17 +77,21 @@ def with_membership(docs: DataFrame, domains: list[str], domain_column: str = "l
         parts = [(h + 1) / (n + len(domains) + 1) for h in (*own, n - sum(own))]
         logs.append([F.log(F.lit(p)) for p in parts])
         priors.append(((r["rows"] if r else 0) + 1) / (total + len(domains)))
-    counted = _computed(docs.drop("mix"), "_words", _words(text_column))
-    counted = _computed(counted, "_hits", F.array(F.size("_words").cast("double"), *hits("_words"))).drop("_words")
-    n, own = F.col("_hits")[0], [F.col("_hits")[i + 1] for i in range(len(domains))]
+    # Helper columns under names that the table doesn't use.
+    taken = {c.lower() for c in docs.columns}
+    words_, hits_, scores_, weights_, sum_ = (next(n for n in (name + "_" * i for i in range(len(taken) + 1)) if n not in taken)
+                                              for name in ("_words", "_hits", "_scores", "_weights", "_sum"))
+    counted = _computed(docs.drop("mix"), words_, _words(text_column))
+    counted = _computed(counted, hits_, F.array(F.size(words_).cast("double"), *hits(words_))).drop(words_)
+    n, own = F.col(hits_)[0], [F.col(hits_)[i + 1] for i in range(len(domains))]
     rest = n - sum(own, F.lit(0.0))
     scale = F.least(F.lit(1.0), EVIDENCE / F.greatest(n, F.lit(1.0)))
     score = [F.log(F.lit(p)) + scale * sum((h * g for h, g in zip((*own, rest), log)), F.lit(0.0)) for p, log in zip(priors, logs)]
-    scored = _computed(counted, "_scores", F.array(*score))
-    weighed = _computed(scored, "_weights", F.transform("_scores", lambda s: F.exp(s - F.array_max("_scores"))))
-    summed = _computed(weighed, "_sum", F.aggregate("_weights", F.lit(0.0), lambda a, b: a + b))
-    shares = F.struct(n.alias("tokens"), F.transform("_weights", lambda w: w / F.col("_sum")).alias("share"))
-    return _computed(summed, "mix", shares).drop("_hits", "_scores", "_weights", "_sum")
+    scored = _computed(counted, scores_, F.array(*score))
+    weighed = _computed(scored, weights_, F.transform(scores_, lambda s: F.exp(s - F.array_max(scores_))))
+    summed = _computed(weighed, sum_, F.aggregate(weights_, F.lit(0.0), lambda a, b: a + b))
+    shares = F.struct(n.alias("tokens"), F.transform(weights_, lambda w: w / F.col(sum_)).alias("share"))
+    return _computed(summed, "mix", shares).drop(hits_, scores_, weights_, sum_)
 
 
 def fit_rates(members: DataFrame, weights: Mapping[str, float], least: float = 0.0, grow: bool = False,

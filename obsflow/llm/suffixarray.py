@@ -27,7 +27,7 @@ from obsflow.llm.common import saved, table, text_groups
 GRAM = 128
 BLOCK = 1 << 18
 #: Bytes of text in a shard, about.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
 
@@ -76,7 +76,7 @@ def _index(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_groups(batch, "text", 2 << 20):
+            for row, end, data, offsets in text_groups(batch, "text", 1 << 20):
                 texts, starts, sizes, grams, again = stretches(np.frombuffer(data, np.uint8), offsets, length)
                 ends = (starts + sizes + length - 1).tolist()
                 pieces = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends)]
@@ -289,7 +289,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_groups(batch, "text", 8 << 20):
+            for first, end, data, offsets in text_groups(batch, "text", 2 << 20):
                 runs = batch.column("runs").slice(first, end - first).to_pylist()
                 found = [_cut(data[offsets[i]:offsets[i + 1]], own, length) for i, own in enumerate(runs)]
                 kept, removed, spans = zip(*found)
@@ -318,6 +318,10 @@ def _cut(text: bytes, runs: list[dict] | None, length: int) -> tuple[bytes, int,
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur more than once."""
+    """What is left of every document without passages of 400 bytes that occur more than once.
+
+    ``text`` shows it with a replacement character where a cut splits one; the digest is of the exact bytes.
+    """
     left = remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), 400)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

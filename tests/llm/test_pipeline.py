@@ -37,3 +37,41 @@ def test_each_row_is_judged_by_its_own_text(spark, frame, tmp_path):
     extra = [(None, prose(900)), (None, bad(901)), (1, bad(902))]
     kept = {r["text"] for r in corpus_pipeline.keep_quality(spark, frame(rows + extra), str(tmp_path)).collect()}
     assert prose(900) in kept and prose(1) in kept and not {bad(901), bad(902)} & kept
+
+
+LANGUAGES = {"en": "the", "de": "der", "fr": "les", "es": "los"}
+
+
+@pytest.fixture(scope="module")
+def mixed(spark):
+    """Rows in four made-up languages, each with a word of its own; every fourth text is shouted."""
+    rows = []
+    for i in range(240):
+        lang, word = list(LANGUAGES.items())[i // 4 % 4]
+        text = prose(i).replace(" ", f" {word} ")
+        rows.append((i, text if i % 4 else "!! " + text.upper().replace(" ", "!! "), lang, "made", len(text)))
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def with_labels(spark, folder):
+    spark.range(240).select(F.col("id").alias("doc_id"), (F.col("id") % 4 > 0).cast("int").alias("quality")).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def test_columns_of_any_name_survive_all_stages(spark, mixed, tmp_path):
+    clash = {name: F.lit("own") for name in ("row", "kept", "n_bytes", "document", "id", "score", "_words", "_hits", "runs", "share")}
+    docs, folder = mixed.withColumns(clash), with_labels(spark, tmp_path)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.where("false")):
+            out = stage(spark, given, folder)
+            assert out.columns == docs.columns, name
+            found = out.select(*clash).distinct().collect()
+            assert [tuple(r) for r in found] == ([("own",) * len(clash)] if given is docs else []), name
+
+
+def test_whole_run(spark, mixed, tmp_path):
+    copies = mixed.where("doc_id in (1, 2)").withColumn("doc_id", F.col("doc_id") + 900)
+    mixed.union(copies).write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.run(spark, with_labels(spark, tmp_path)).collect()
+    assert {r["doc_id"] for r in out} == {i for i in range(240) if i % 4}
+    assert all(r["n_tokens"] == len(r["ids"]) / 4 > 0 for r in out)

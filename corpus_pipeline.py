@@ -17,18 +17,25 @@ LEAST_QUALITY = 0.7
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row, in the column ``row``.
+    """(document, doc_id, text, row): each row's other columns as a struct, and a number of its own.
 
-    Ids can repeat or be NULL. The rows are stored, so that each keeps its number.
+    Ids can repeat or be NULL. The rows are stored, so that each keeps its
+    number. Whatever the columns are called, they don't clash with those of a stage.
     """
-    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
+    return saved(docs.select(others, "doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered")
+
+
+def restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Numbered rows with the columns of ``docs`` again."""
+    return rows.select(*["text" if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts, each row judged by its own text."""
     rows = numbered(docs)
     scores = quality.score_documents(rows, table(spark, sf_dir, "labels"), fold("doc_id", 4) != 2, carried=["row"])
-    return rows.join(scores.where(F.col("score") >= LEAST_QUALITY).select("row"), "row", "left_semi").select(docs.columns)
+    return restored(rows.join(scores.where(F.col("score") >= LEAST_QUALITY).select("row"), "row", "left_semi"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +45,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = simhash.near_duplicates(rows, id_column="row", words_per_shingle=3, max_bits=2)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
     kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return restored(rows.join(kept, "row", "left_semi"), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that repeat."""
+    """Documents without the passages of 400 bytes or more that repeat; a NULL text becomes an empty one."""
     ship_package(spark)
     left = suffixarray.remove_repeats(numbered(docs), 400, id_column="row", whole_characters=True)
-    return left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    out = restored(left.withColumn("text", F.col("kept").cast("string")), docs)
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, as little-endian unsigned 32-bit integers."""
+    """Token ids of each document, as little-endian unsigned 32-bit integers, with its id, language and source only."""
     ship_package(spark)
     encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.read_ranks(bpe.default_ranks()))
     return encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))

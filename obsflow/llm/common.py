@@ -24,7 +24,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
     path = f"{run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ TOTAL_GAIN, EACH_GAIN = 50.0, 0.02
 CHUNK_BYTES = 24 << 20
 #: Bytes of text whose contexts are counted at once.
 COUNT_BYTES = 4 << 20
+#: Distinct contexts with their next bytes that one task scores, about.
+GROUP_GRAMS = 1 << 20
 END = b"\n"
 
 
@@ -51,33 +54,72 @@ def _grams(raw: bytes) -> np.ndarray:
     return gram
 
 
-def byte_scores(grams: DataFrame) -> DataFrame:
+@dataclass
+class Level:
+    """All grams whose contexts have one length: sorted, with probability and log10 of the longest state's."""
+
+    grams: np.ndarray
+    p: np.ndarray
+    log: np.ndarray
+
+
+def longer(shorter: Level | None, size: int, grams: np.ndarray, n: np.ndarray) -> Level:
+    """The level of contexts of ``size`` bytes, from that below it and the sorted grams with their counts.
+
+    The prediction of a context is smoothed by that of its suffix. The context
+    becomes a state if the two diverge by enough; otherwise the suffix's state counts.
+    """
+    if shorter is None:
+        above, log = np.full(len(grams), 1 / 256), np.zeros(len(grams))
+    else:
+        place = np.searchsorted(shorter.grams, grams & ((1 << 8 * size) - 1))
+        above, log = shorter.p[place], shorter.log[place]
+    context = grams >> 8
+    first = np.flatnonzero(np.diff(context, prepend=-1))
+    lengths = np.diff(first, append=len(grams))
+    each = lambda x: np.repeat(np.add.reduceat(x, first), lengths) if len(x) else x
+    total, kinds = each(n), each((n > 0).astype(np.int64)) + 1
+    # A context that reaches back before its text is one of the shorter ones.
+    whole = context >> (8 * (size - 1)) > 0 if size else np.full(len(grams), True)
+    p = np.where(whole, (n + kinds * above) / (total + kinds), above)
+    rest = kinds / (total + kinds)
+    gain = each(np.where(n > 0, p * np.log(p / above), 0.0)) + rest * np.log(rest) * (1 - each(np.where(n > 0, above, 0.0)))
+    state = whole & (total >= LEAST) & (gain >= EACH_GAIN) & (gain * total >= TOTAL_GAIN) if size else whole
+    return Level(grams, p, np.where(state, np.log10(p), log))
+
+
+def _summed(grams: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct last ``size`` + 1 bytes of ``grams``, sorted, and the sums of their counts."""
+    names, place = np.unique(grams & ((1 << 8 * (size + 1)) - 1), return_inverse=True)
+    sums = np.zeros(len(names), np.int64)
+    np.add.at(sums, place, n)
+    return names, sums
+
+
+def byte_scores(grams: DataFrame, groups: int) -> DataFrame:
     """(gram, log): log10 probability of the last byte of each gram after its longest context in the tree.
 
     ``grams`` holds one row (gram, n) per gram, with n = 0 for those that no training text has.
-    The prediction of a context is smoothed by that of its suffix.
+    Contexts that end in the same two bytes meet in one of ``groups`` tasks, which
+    then has all counts of these contexts and of their suffixes. Only the counts of
+    byte pairs, of which there are at most 65,536, go to every task.
     """
-    found = None
-    for size in range(DEPTH + 1):
-        level = grams if size == DEPTH else grams.groupBy(
-            F.col("gram").bitwiseAND(F.lit((1 << 8 * (size + 1)) - 1)).alias("gram")).agg(F.sum("n").alias("n"))
-        if found is None:
-            level = level.withColumns({"above": F.lit(1 / 256), "log": F.lit(0.0)})
-        else:
-            shorter = found.select(F.col("gram").alias("suffix"), F.col("p").alias("above"), "log")
-            level = level.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))).join(shorter, "suffix").drop("suffix")
-        level = level.withColumn("context", F.shiftright("gram", 8))
-        same = Window.partitionBy("context")
-        level = level.withColumns({"all": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same) + 1})
-        # A context that reaches back before its text is one of the shorter ones.
-        whole = F.shiftright("context", 8 * (size - 1)) > 0 if size else F.lit(True)
-        level = level.withColumn("p", F.when(whole, (F.col("n") + F.col("kinds") * F.col("above")) / (F.col("all") + F.col("kinds"))).otherwise(F.col("above")))
-        seen = lambda x: F.sum(F.when(F.col("n") > 0, x).otherwise(0.0)).over(same)
-        rest = F.col("kinds") / (F.col("all") + F.col("kinds"))
-        gain = seen(F.col("p") * F.log(F.col("p") / F.col("above"))) + rest * F.log(rest) * (1 - seen(F.col("above")))
-        state = whole & (F.col("all") >= LEAST) & (gain >= EACH_GAIN) & (gain * F.col("all") >= TOTAL_GAIN) if size else F.lit(True)
-        found = level.withColumn("state", state).select("gram", "p", F.when(F.col("state"), F.log10("p")).otherwise(F.col("log")).alias("log"))
-    return found.select("gram", "log")
+    pairs = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
+    pair, pair_n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if not parts:
+            return
+        grams, n = (np.concatenate(x) for x in zip(*parts))
+        level = None
+        for size in range(DEPTH + 1):
+            level = longer(level, size, *(_summed(pair, pair_n, size) if size < 2 else _summed(grams, n, size)))
+        for first in range(0, len(grams), 1 << 16):
+            yield pa.RecordBatch.from_arrays([pa.array(x[first:first + (1 << 16)]) for x in (level.grams, level.log)], ["gram", "log"])
+
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    return grams.repartition(groups, ending).mapInArrow(run, "gram long, log double")
 
 
 def _chunk_parts(docs: DataFrame) -> DataFrame:
@@ -147,7 +189,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("first") & (F.col("count") > 0))).first()
 
     grams = parts.where("gram is not null").select("chunk", "gram", "n")
-    logs = saved(byte_scores(saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")), "tree")
+    distinct_grams = saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    logs = byte_scores(distinct_grams, 1 + distinct_grams.count() // GROUP_GRAMS)
     none = lambda kind: F.lit(None).cast(kind)
     known = words.select("chunk", "word", "count", none("long").alias("gram"), none("double").alias("log")).union(
         grams.join(logs, "gram").select("chunk", none("binary"), none("long"), "gram", "log"))

@@ -28,6 +28,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def looked_up(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with the other columns of ``facts``, which has one row per ``key``; NULL where it has none.
+
+    ``facts`` also has a column ``rows``: how many of the ``total`` rows have the
+    key. Facts of keys with over a thousandth of all rows, of which there are fewer
+    than a thousand, are broadcast, and the rows stay spread over all tasks. Only
+    the other rows meet by key.
+    """
+    others = [c for c in facts.columns if c not in (key, "rows")]
+    often = F.col("rows") > total / 1000
+    found = lambda name: F.struct(*others).alias(name)
+    marked = rows.join(F.broadcast(facts.where(often).select(key, found("_sent"))), key, "left").withColumn(
+        "_turn", F.when(F.col("_sent").isNull(), -1).otherwise(F.monotonically_increasing_id()))
+    met = marked.join(facts.where(~often).select(key, F.lit(-1).cast("long").alias("_turn"), found("_met")), [key, "_turn"], "left")
+    return met.select(*rows.columns, F.coalesce("_sent", "_met").alias("_found")).select(*rows.columns, "_found.*")
+
+
 def fold(id_column: str | Column, folds: int) -> Column:
     """A stable fold number from the CRC-32 of an id written as text."""
     column = F.col(id_column) if isinstance(id_column, str) else id_column

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.common import saved
+from obsflow.llm.common import looked_up, saved
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -14,8 +14,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Each pass first ties all larger neighbours of a node to its smallest one,
     then ties smaller neighbours likewise, until every component is a star.
     Passes grow with the logarithm of the component size. A pass keeps at most
-    one row per link and reads only minima per node, so a node with very many
-    links needs no single task.
+    one row per link, and the links of a node with very many stay spread over
+    all tasks: they get its minimum by broadcast, those of other nodes by a join.
     """
     stars = saved(
         links.select(F.greatest(left, right).cast("long").alias("u"), F.least(left, right).cast("long").alias("v"))
@@ -27,9 +27,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
                 stars.select("v", "v").distinct())
         state = new_state
-        both = stars.union(stars.select("v", "u"))
-        low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        low = large.groupBy("u").agg(F.min("v").alias("low"))
-        small = large.join(low, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        stars = saved(small.union(low).distinct(), "links")
+        both, many = stars.union(stars.select("v", "u")), new_state[0]
+        low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("low"), F.count_if(F.col("v") > F.col("u")).alias("rows"))
+        large = looked_up(both.where("v > u"), low, "u", many).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        low = large.groupBy("u").agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("rows"))
+        small = looked_up(large, low, "u", many).where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        stars = saved(small.union(low.select("u", "low")).distinct(), "links")

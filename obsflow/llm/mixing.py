@@ -21,6 +21,8 @@ WEIGHTS = {"en": 0.52, "de": 0.16, "fr": 0.16, "es": 0.16}
 FIT_ROWS, MARKERS = 5_000, 150
 #: A text counts as at most so many independent words of evidence, so that mixed texts stay mixed.
 EVIDENCE = 30.0
+#: No document appears more often, however rare its domain is.
+MOST = 100.0
 
 
 def _computed(docs: DataFrame, name: str, value: Column) -> DataFrame:
@@ -100,8 +102,8 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], least: float = 0
 
     Least squares between the expected tokens of each domain and its target,
     each difference weighed by the domain's size. All rates begin at one; a
-    step moves a rate by the sum over domains of share times step, and not
-    below ``least``. Targets add up to the tokens there are; with ``grow``,
+    step moves a rate by the sum over domains of share times step, but not
+    below ``least`` or above ``MOST``. Domains with too little text for that stay below their target. Targets add up to the tokens there are; with ``grow``,
     to the fewest for which no domain has to shrink.
     """
     many = range(len(weights))
@@ -135,7 +137,7 @@ def rate(start: Column, share: str, steps: list[list[float]], least: float) -> C
         return start
     moves = F.expr(f"array({', '.join('array(' + ', '.join(f'{s!r}D' for s in step) + ')' for step in steps)})")
     moved = lambda r, step: sum((step[i] * F.col(share)[i] for i in range(len(steps[0]))), r)
-    return F.aggregate(moves, start, lambda r, step: F.greatest(F.lit(least), moved(r, step)))
+    return F.aggregate(moves, start, lambda r, step: F.least(F.lit(MOST), F.greatest(F.lit(least), moved(r, step))))
 
 
 def with_rates(docs: DataFrame, weights: Mapping[str, float], domain_column: str = "lang", text_column: str = "text",

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.llm.common import saved, table, text_groups
+from obsflow.llm.common import looked_up, saved, table, text_groups
 from obsflow.llm.components import connected_components
 
 SEED = 42
@@ -116,11 +116,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     gives an empty result. Other columns are ignored.
     """
     prints = saved(fingerprints(docs, id_column, text_column, words_per_shingle), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("node")).where("node is not null"), "distinct")
+    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("rows")).where("node is not null"), "distinct")
     groups = connected_components(close_pairs(distinct, max_bits), "a", "b")
-    named = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint", "left").select(
+    named = distinct.join(groups, "node", "left").select("fingerprint", "rows", F.coalesce("component", "node").alias("component_id"))
+    return looked_up(prints, named, "fingerprint", prints.count()).select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

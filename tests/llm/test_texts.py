@@ -6,6 +6,7 @@ All texts are made up for the tests; some are deliberately odd or damaged.
 from __future__ import annotations
 
 import collections
+import functools
 import math
 import os
 import random
@@ -15,7 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from obsflow.llm import bpe, language, mixing, quality, simhash, suffixarray, suffixtree, tokencounts
+from obsflow.llm import bpe, common, components, language, mixing, quality, simhash, suffixarray, suffixtree, tokencounts
 
 SCHEMA = "doc_id long, text string, lang string, ids string, kept string, component_id int"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -129,6 +130,44 @@ def test_suffix_tree_base_score_and_probabilities(docs, texts):
         assert -math.inf < r["score"] <= 0
 
 
+def test_suffix_tree_scores_match_a_plain_recursion(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, "en", 40)) for i in range(300)] + [(300, None), (301, "Never seen Zebra")]
+    got = {r["doc_id"]: r["score"] for r in suffixtree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 1, chunk_bytes=9000).collect()}
+    after = collections.defaultdict(collections.Counter)
+    data = {i: b"\n" + b" ".join([*(t or "").encode().lower().split(), b"\n"]) for i, t in rows}
+    contexts = lambda text, at: [text[at - size:at] for size in range(min(at, suffixtree.DEPTH) + 1)]
+    for i, text in data.items():
+        for at in range(1, len(text)):
+            for context in contexts(text, at):
+                after[context][text[at]] += i % 5 != 1
+
+    @functools.cache
+    def chance(context, byte):
+        above = chance(context[1:], byte) if context else 1 / 256
+        seen = after[context]
+        kinds = sum(n > 0 for n in seen.values()) + 1
+        return (seen[byte] + kinds * above) / (seen.total() + kinds)
+
+    @functools.cache
+    def is_state(context):
+        seen = {b: n for b, n in after[context].items() if n}
+        total = sum(seen.values())
+        rest = (len(seen) + 1) / (total + len(seen) + 1)
+        gain = sum(chance(context, b) * math.log(chance(context, b) / chance(context[1:], b)) for b in seen)
+        gain += rest * math.log(rest) * (1 - sum(chance(context[1:], b) for b in seen))
+        return not context or total >= suffixtree.LEAST and gain >= suffixtree.EACH_GAIN and gain * total >= suffixtree.TOTAL_GAIN
+
+    for i, text in data.items():
+        logs = [math.log10(chance([c for c in contexts(text, at) if is_state(c)][-1], text[at])) for at in range(1, len(text))]
+        assert math.isclose(got[i], sum(logs), rel_tol=1e-9), i
+    held_out = [i for i in range(300) if i % 5 == 1]
+    bits = -sum(got[i] for i in held_out) / math.log10(2) / sum(len(data[i]) - 1 for i in held_out)
+    letters = collections.Counter(b"".join(data.values()))
+    alone = -sum(n * math.log2(n / letters.total()) for n in letters.values()) / letters.total()
+    assert bits < 0.5 * alone
+
+
 def test_suffix_tree_reads_what_comes_before(spark):
     """Frequent words score by the text before them, and a rare context counts in a large table."""
     rng = random.Random(6)
@@ -157,6 +196,27 @@ def test_mixing_meets_targets(docs):
     assert {r["doc_id"] for r in again.select("doc_id").collect()} >= {r["doc_id"] for r in docs.select("doc_id").collect()}
 
 
+def test_mixing_bounds_the_rates_of_a_rare_domain(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, "en", 60), "en") for i in range(400)] + [(400, "der fluss", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rated = mixing.with_rates(docs, {"en": 0.5, "de": 0.5}, least=1.0, grow=True)
+    assert rated.agg(F.max("rate")).first()[0] <= mixing.MOST
+    assert mixing.resampled(rated).select("doc_id").distinct().count() == len(rows)
+
+
+def test_components_of_a_star_stay_spread(spark):
+    """Most links lead to one node; the others form chains."""
+    links = [(7, i) for i in range(1000, 4000)] + [(i, i + 1) for i in range(5000, 5040)] + [(5040, 5041), (3, 7), (9, 9)]
+    got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())
+    assert got == {3: 3, 7: 3} | dict.fromkeys(range(1000, 4000), 3) | dict.fromkeys(range(5000, 5042), 5000)
+    rows = spark.range(20_000).select(F.when(F.col("id") < 15_000, 1).otherwise(F.col("id")).alias("k"), "id")
+    facts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("least")).where("k <> 19999")
+    found = common.looked_up(rows, facts, "k", 20_000)
+    assert found.columns == ["k", "id", "least"]
+    assert found.where("least is null").count() == 1 and found.where("k = 1 and least = 0").count() == 15_000
+
+
 def test_quality_on_unseen_rows(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, "en", 60) if i % 4 else "!! " + sentence(rng, "en", 60).upper().replace(" ", "!! "), int(i % 4 > 0)) for i in range(600)]

@@ -47,27 +47,6 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
-RESPONSES = T.StructType([
-    T.StructField("response_id", T.LongType()),
-    T.StructField("location_id", T.LongType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("requested_at", T.TimestampNTZType()),
-    T.StructField("status_code", T.IntegerType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("elapsed_ms", T.IntegerType()),
-])
-
-LOCATIONS = T.StructType([
-    T.StructField("location_id", T.LongType()),
-    T.StructField("city", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("timezone", T.StringType()),
-    T.StructField("elevation_m", T.DoubleType()),
-    T.StructField("active", T.BooleanType()),
-    T.StructField("added_at", T.TimestampNTZType()),
-])
-
 READINGS_TOPIC = "weather-readings"
 LOADER_GROUP = "weather-consumer-group"
 FOLLOWER_GROUP = "readings-follower"

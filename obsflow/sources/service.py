@@ -71,15 +71,3 @@ def fetch_current(locations: DataFrame, transport: Transport = http_transport,
     if partitions:
         locs = locs.repartition(partitions)
     return locs.mapInPandas(fetch, FETCH_SCHEMA)
-
-
-def stub_transport(responses: dict[tuple[float, float], tuple[int, str]]) -> Transport:
-    """A transport answering from a table keyed by (latitude, longitude)."""
-    def call(url: str, timeout: float) -> tuple[int, str]:
-        q = urllib.parse.parse_qs(urllib.parse.urlparse(url).query)
-        key = (float(q["latitude"][0]), float(q["longitude"][0]))
-        if key not in responses:
-            raise TimeoutError("no answer")
-        return responses[key]
-    return call
-

@@ -170,7 +170,10 @@ def score_documents(docs: DataFrame, labels: DataFrame, train: F.Column, fit_row
     """
     found = saved(document_features(docs, carried=carried), "quality")
     known = labels.where("doc_id is not null and quality in (0, 1)").where(train).select(F.col("doc_id").alias("id"), "quality")
-    rows = (found.join(known, "id").orderBy(F.xxhash64("id"), "id", "quality").limit(fit_rows).select("features", "quality")).toPandas()
+    # Only about twice as many rows as wanted meet to be ordered, however many are labelled.
+    share = min(1.0, 2 * fit_rows / max(1, known.count()))
+    drawn = found.join(known, "id").where(F.xxhash64("id") <= min(int((share - 0.5) * 2**64), 2**63 - 1))
+    rows = drawn.orderBy(F.xxhash64("id"), "id", "quality").limit(fit_rows).select("features", "quality").toPandas()
     values = np.stack(rows["features"]) if len(rows) else np.zeros((0, len(FEATURES)))
     model = fit(values, rows["quality"].to_numpy(float))
 

@@ -1,15 +1,16 @@
 """Exact search for the largest inner products with two cover trees.
 
 Queries and candidates are dealt to blocks, and every pair of blocks is one
-group. In a group both sides are put in a cover tree, and pairs of nodes are
-visited from the most promising on. A pair is skipped if, by centres and
-covering radii, no candidate in it can reach the worst of the best scores
-that its queries have so far.
+group. In a group both sides are put in a cover tree. Each leaf of the query
+tree visits the nodes of the candidate tree from the most promising on, and
+skips a node if, by centres and covering radii, no candidate in it can reach
+the worst of the best scores that the leaf's queries have so far.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 from obsflow.llm.common import saved, table
 
 BLOCK_ROWS = 8192
-LEAF = 256
+#: Candidates and queries of a node that isn't divided further, and children of one that is.
+LEAF, GROUP, CHILDREN = 256, 32, 16
+#: Candidates that a group of queries is compared with first; each further batch is twice as large.
+BATCH = 512
+#: Below all scores.
+NONE = -(1 << 62)
 
 
 @dataclass
@@ -32,82 +38,91 @@ class Node:
     radius: float
     children: list[Node] = field(default_factory=list)
 
+    def leaves(self) -> Iterator[Node]:
+        if not self.children:
+            yield self
+        for child in self.children:
+            yield from child.leaves()
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, centre: int = 0) -> Node:
-    """A node's children have centres further apart than half its radius, which cover all its rows.
 
-    Rows so scattered that most would be a child of their own stay in one leaf.
+def cover_tree(points: np.ndarray, leaf: int, rows: np.ndarray | None = None, centre: int = 0) -> Node:
+    """A node's children cover its rows, and their centres are further apart than any row is from its own.
+
+    Centres are added, each the row furthest from those before, until the
+    children have half the radius or there are ``CHILDREN`` of them.
     """
     rows = np.arange(len(points)) if rows is None else rows
-    far = np.linalg.norm(points[rows] - points[centre], axis=1)
-    node = Node(centre, rows, float(far.max()) if len(rows) else 0.0)
-    if len(rows) <= LEAF or not node.radius:
+    near = np.linalg.norm(points[rows] - points[centre], axis=1)
+    node = Node(centre, rows, float(near.max(initial=0)))
+    if len(rows) <= leaf or not node.radius:
         return node
-    left, parts = rows, []
-    while len(left):
-        head = centre if not parts else int(left[0])
-        near = np.linalg.norm(points[left] - points[head], axis=1) <= node.radius / 2
-        parts.append((head, left[near]))
-        left = left[~near]
-        if len(parts) > 2 * len(rows) // LEAF + 8:
-            return node
-    node.children = [cover_tree(points, own, head) for head, own in parts]
+    heads, owner = [centre], np.zeros(len(rows), np.int64)
+    while near.max() > node.radius / 2 and len(heads) < CHILDREN:
+        head = int(rows[near.argmax()])
+        away = np.linalg.norm(points[rows] - points[head], axis=1)
+        owner[away < near] = len(heads)
+        near = np.minimum(near, away)
+        heads.append(head)
+    node.children = [cover_tree(points, leaf, rows[owner == i], head) for i, head in enumerate(heads)]
     return node
 
 
+def better(best: np.ndarray, names: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best scores of each row and their ids, after more candidates; ties go to the smaller id."""
+    k = best.shape[1]
+    least = best[:, -1:]
+    if len(ids) > k and least.min() == NONE:
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k:-k + 1 or None])
+    who, at = np.nonzero((scores >= least) & (scores > NONE))
+    row = np.concatenate([np.repeat(np.arange(len(best)), k), who])
+    value = np.concatenate([best.ravel(), scores[who, at].astype(np.int64)])
+    name = np.concatenate([names.ravel(), ids[at]])
+    order = np.lexsort((name, -value, row))
+    first = order[np.searchsorted(row[order], np.arange(len(best)))[:, None] + np.arange(k)]
+    return value[first], name[first]
+
+
 def largest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """(query_id, vec_id, score) of the ``k`` largest inner products of each query, ties to the smaller id."""
     exact = float(np.abs(queries).max(initial=0)) * float(np.abs(points).max(initial=0)) * queries.shape[1] < 2**52
     own, other = queries.astype(float), points.astype(float)
     q, p = (own, other) if exact else (queries, points)
-    worst = np.full(len(queries), -np.inf)
     norms = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
-    # Rounding of the bound must not cut a score that just reaches it.
-    room = 1 + 1e-9
-
-    def bound(a: Node, b: Node) -> float:
-        reach = norms[0][a.centre] * b.radius + norms[1][b.centre] * a.radius + a.radius * b.radius
-        return float(own[a.centre] @ other[b.centre]) + reach * room + 1e-9 * norms[0][a.centre] * norms[1][b.centre]
-
-    kept: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-    roots = cover_tree(own), cover_tree(other)
-    heap, turn = [(-bound(*roots), 0, *roots)], 0
-    while heap:
-        limit, _, a, b = heapq.heappop(heap)
-        if -limit < worst[a.rows].min():
-            continue
-        if a.children or b.children:
-            for x in a.children or [a]:
-                for y in b.children or [b]:
+    best, names = np.full((len(queries), k), NONE), np.zeros((len(queries), k), np.int64)
+    root = cover_tree(other, LEAF)
+    for group in cover_tree(own, GROUP).leaves():
+        rows, size = group.rows, norms[0][group.centre]
+
+        def limits(nodes: list[Node]) -> np.ndarray:
+            """No query of the group has a larger product with a row of the node; with room for rounding."""
+            centres, radii = [n.centre for n in nodes], np.array([n.radius for n in nodes])
+            reach = size * radii + norms[1][centres] * group.radius + group.radius * radii
+            return other[centres] @ own[group.centre] + reach * (1 + 1e-9) + 1e-9 * size * norms[1][centres]
+
+        heap, turn, waiting = [(-float(limits([root])[0]), 0, root)], 0, []
+        worst, batch, held = NONE, BATCH, 0
+        while heap or waiting:
+            limit, _, node = heapq.heappop(heap) if heap else (np.inf, 0, None)
+            useful = -limit >= worst
+            if useful and node.children:
+                for bound, child in zip(limits(node.children), node.children):
                     turn += 1
-                    heapq.heappush(heap, (-bound(x, y), turn, x, y))
-            continue
-        for first in range(0, len(a.rows), 256):
-            rows = a.rows[first:first + 256]
-            scores = q[rows] @ p[b.rows].T
-            # However many rows have the query's id, they take no place among the best.
-            scores[ids[b.rows] == query_ids[rows][:, None]] = -np.inf if exact else np.iinfo(scores.dtype).min
-            if len(b.rows) > k:
-                least = np.partition(scores, -k, axis=1)[:, -k]
+                    heapq.heappush(heap, (-float(bound), turn, child))
+                continue
+            if useful:
+                waiting.append(node.rows)
+                held += len(node.rows)
             else:
-                least = scores.min(axis=1)
-            who, at = np.nonzero(scores >= np.maximum(least, worst[rows])[:, None])
-            value, name = scores[who, at].astype(np.int64), ids[b.rows[at]]
-            other_row = name != query_ids[rows[who]]
-            who, value, name = who[other_row], value[other_row], name[other_row]
-            order = np.lexsort((name, -value, who))
-            who, value, name = who[order], value[order], name[order]
-            cuts = np.searchsorted(who, np.arange(len(rows) + 1))
-            for i, row in enumerate(rows):
-                part = slice(cuts[i], min(cuts[i + 1], cuts[i] + k))
-                value_, name_ = np.append(kept[row][0], value[part]), np.append(kept[row][1], name[part])
-                order = np.lexsort((name_, -value_))[:k]
-                kept[row] = value_[order], name_[order]
-                if len(order) == k:
-                    worst[row] = kept[row][0][-1]
-    sizes = [len(v) for v, _ in kept]
-    return pd.DataFrame({"query_id": np.repeat(query_ids, sizes), "vec_id": np.concatenate([n for _, n in kept]) if kept else [],
-                         "score": np.concatenate([v for v, _ in kept]) if kept else []})
+                heap = []
+            if waiting and (not heap or held >= batch):
+                near, waiting, held = np.concatenate(waiting), [], 0
+                scores = q[rows] @ p[near].T
+                # However many rows have the query's id, they take no place among the best.
+                scores[ids[near] == query_ids[rows][:, None]] = NONE
+                best[rows], names[rows] = better(best[rows], names[rows], scores, ids[near])
+                worst, batch = best[rows, -1].min(), 2 * batch
+    who, at = np.nonzero(best > NONE)
+    return pd.DataFrame({"query_id": query_ids[who], "vec_id": names[who, at], "score": best[who, at]})
 
 
 def _whole(vector: str) -> Column:

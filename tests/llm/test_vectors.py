@@ -57,6 +57,27 @@ def test_copies_of_a_query_displace_no_neighbour(spark):
     assert [(-r["score"], r["vec_id"]) for r in got] == best
 
 
+@pytest.mark.parametrize("spread", [0.02, 10.0])
+def test_trees_skip_what_cannot_be_among_the_best(monkeypatch, spread):
+    """Clustered candidates are mostly skipped, scattered ones are searched all the same."""
+    rng = np.random.default_rng(4)
+    heads = rng.normal(size=(50, 24)) * 3
+    points = np.floor((heads[rng.integers(0, 50, 6000)] + rng.normal(size=(6000, 24)) * spread) * 256).astype(np.int64)
+    points[5000:5400] = points[0]
+    ids, asked = rng.permutation(6000), np.arange(0, 6000, 3)
+    compared, better = [], topk.better
+    monkeypatch.setattr(topk, "better", lambda *a: compared.append(a[2].size) or better(*a))
+    got = topk.largest(points[asked], ids[asked], points, ids, 5)
+    assert len(list(topk.cover_tree(points.astype(float), topk.LEAF).leaves())) > 10
+    scores = points[asked] @ points.T
+    for i, own in zip(asked, scores):
+        order = [j for j in np.lexsort((ids, -own))[:6] if j != i][:5]
+        rows = got[got["query_id"] == ids[i]]
+        assert rows["vec_id"].tolist() == ids[order].tolist() and rows["score"].tolist() == own[order].tolist()
+    if spread < 1:
+        assert sum(compared) < 0.5 * scores.size
+
+
 @pytest.mark.parametrize("sizes", [[100] * 30, [1200] + [1] * 2400])
 def test_dense_groups_keep_their_links(spark, monkeypatch, sizes):
     monkeypatch.setattr(vectorgraph, "SHARD_ROWS", 300 if len(sizes) > 30 else vectorgraph.SHARD_ROWS)

@@ -13,7 +13,7 @@ followed by a space, and a line feed for the end.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,8 @@ TOTAL_GAIN, EACH_GAIN = 50.0, 0.02
 CHUNK_BYTES = 24 << 20
 #: Bytes of text whose contexts are counted at once.
 COUNT_BYTES = 4 << 20
-#: Distinct contexts with their next bytes that one task scores, about.
-GROUP_GRAMS = 1 << 20
+#: Contexts with their next bytes that are held before equal ones are merged.
+MERGED_GRAMS = 1 << 21
 END = b"\n"
 
 
@@ -96,34 +96,76 @@ def _summed(grams: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np
     return names, sums
 
 
-def byte_scores(grams: DataFrame, groups: int) -> DataFrame:
-    """(gram, log): log10 probability of the last byte of each gram after its longest context in the tree.
+def _merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all parts, sorted, with the sums of their counts; few parts are held at once."""
+    waiting, many, most = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0, MERGED_GRAMS
+    for part in parts:
+        waiting.append(part)
+        many += len(part[0])
+        if many > most:
+            waiting = [_summed(*map(np.concatenate, zip(*waiting)), DEPTH)]
+            many = len(waiting[0][0])
+            most = max(MERGED_GRAMS, 2 * many)
+    return _summed(*map(np.concatenate, zip(*waiting)), DEPTH)
 
-    ``grams`` holds one row (gram, n) per gram, with n = 0 for those that no training text has.
-    Contexts that end in the same two bytes meet in one of ``groups`` tasks, which
-    then has all counts of these contexts and of their suffixes. Only the counts of
-    byte pairs, of which there are at most 65,536, go to every task.
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(own: pa.Table, column: str, kind: type) -> Iterator[np.ndarray]:
+    """The arrays of ``size`` values of eight bytes that a column holds packed, one per row."""
+    for size, data in zip(own.column("size").to_pylist(), own.column(column)):
+        yield np.frombuffer(pa.decompress(data.as_buffer(), 8 * size, codec="zstd"), kind)
+
+
+def _packets(grams: np.ndarray, n: np.ndarray, groups: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """(group, size, grams, counts): sorted grams by group, the same for all contexts that end in the same two bytes.
+
+    Grams are packed as their differences, which take one or two bytes each.
     """
-    pairs = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).toPandas()
-    pair, pair_n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+    group = ((grams >> 8 & 0xFFFF) * 0x9E3779B1 >> 20) % groups
+    order = np.argsort(group, kind="stable")
+    ends = np.searchsorted(group[order], np.arange(groups + 1))
+    for number in np.flatnonzero(np.diff(ends)).tolist():
+        own = order[ends[number]:ends[number + 1]]
+        yield number, len(own), _packed(np.diff(grams[own], prepend=0)), _packed(n[own])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches]
-        if not parts:
-            return
-        grams, n = (np.concatenate(x) for x in zip(*parts))
+
+def byte_scores(packets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(chunk, size, grams, logs): log10 probability of the last byte of each gram after its longest context in the tree.
+
+    ``packets`` holds the packed grams of each chunk and group with their counts,
+    0 for those that no training text has. A group meets in one task, which
+    then has all counts of its contexts and of their suffixes. Only ``pairs``, the
+    counts of byte pairs, of which there are at most 65,536, go to every task.
+    """
+    counted = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pair, pair_n = counted["pair"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
+
+    def run(own: pa.Table) -> pa.Table:
+        grams, n = _merged(zip(map(np.cumsum, _unpacked(own, "grams", np.int64)), _unpacked(own, "counts", np.int64)))
         level = None
         for size in range(DEPTH + 1):
             level = longer(level, size, *(_summed(pair, pair_n, size) if size < 2 else _summed(grams, n, size)))
-        for first in range(0, len(grams), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(x[first:first + (1 << 16)]) for x in (level.grams, level.log)], ["gram", "log"])
+        logs = [_packed(level.log[np.searchsorted(level.grams, np.cumsum(x))]) for x in _unpacked(own, "grams", np.int64)]
+        return own.select(["chunk", "size", "grams"]).append_column("logs", pa.array(logs, pa.binary()))
 
-    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    return grams.repartition(groups, ending).mapInArrow(run, "gram long, log double")
+    return packets.groupBy("group").applyInArrow(run, "chunk long, size long, grams binary, logs binary")
 
 
-def _chunk_parts(docs: DataFrame) -> DataFrame:
-    """(chunk, word, gram, n): the words and the grams of each chunk, and how often its training texts have them."""
+def _chunk_parts(docs: DataFrame, groups: int) -> DataFrame:
+    """What each chunk has, and how often its training texts have it.
+
+    Rows are words (chunk, word, n), pairs of bytes (chunk, pair, n) or packed
+    grams (chunk, group, size, grams, counts); other columns are NULL.
+    """
+    schema = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("pair", pa.int64()), ("n", pa.int64()),
+                        ("group", pa.int64()), ("size", pa.int64()), ("grams", pa.binary()), ("counts", pa.binary())])
+
+    def rows(chunk: int, many: int, **columns: Iterable) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(many, chunk)) if f.name == "chunk" else pa.array(columns[f.name], f.type)
+                                           if f.name in columns else pa.nulls(many, f.type) for f in schema], schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, Counter] = {}
@@ -133,9 +175,7 @@ def _chunk_parts(docs: DataFrame) -> DataFrame:
 
         def count(chunk: int, train: bool) -> None:
             own, n = np.unique(_grams(b"".join(waiting.pop((chunk, train)))), return_counts=True)
-            before = grams.get(chunk, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
-            names, place = np.unique(np.concatenate([before[0], own]), return_inverse=True)
-            grams[chunk] = names, np.bincount(place, np.concatenate([before[1], n * train])).astype(np.int64)
+            grams[chunk] = _merged([*([grams[chunk]] if chunk in grams else []), (own, n * train)])
             sizes[chunk, train] = 0
 
         for batch in batches:
@@ -153,14 +193,14 @@ def _chunk_parts(docs: DataFrame) -> DataFrame:
         for key in list(waiting):
             count(*key)
         for chunk, counts in found.items():
-            many = len(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(many, chunk)), pa.array(list(counts), pa.binary()), pa.nulls(many, pa.int64()),
-                                              pa.array(list(counts.values()), pa.int64())], names)
-            own, n = grams[chunk]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), chunk)), pa.nulls(len(own), pa.binary()), pa.array(own), pa.array(n)], names)
+            yield rows(chunk, len(counts), word=list(counts), n=list(counts.values()))
+            own, n = grams.pop(chunk)
+            pair, pair_n = _summed(own, n, 1)
+            yield rows(chunk, len(pair), pair=pair, n=pair_n)
+            for group, size, packed, packed_n in _packets(own, n, groups):
+                yield rows(chunk, 1, group=[group], size=[size], grams=[packed], counts=[packed_n])
 
-    names = ["chunk", "word", "gram", "n"]
-    return docs.mapInArrow(run, "chunk long, word binary, gram long, n long")
+    return docs.mapInArrow(run, "chunk long, word binary, pair long, n long, group long, size long, grams binary, counts binary")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text",
@@ -182,26 +222,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     chunks = 1 + (body.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes
     body = body.withColumn("chunk", F.pmod(F.xxhash64("id", F.length("text")), F.lit(chunks)))
     same = Window.partitionBy("word")
-    parts = saved(_chunk_parts(body.repartition(int(chunks), "chunk")), "parts")
+    parts = saved(_chunk_parts(body.repartition(int(chunks), "chunk"), 4 * int(chunks)), "parts")
     words = parts.where("word is not null").select("chunk", "word", "n").withColumns({
         "count": F.sum("n").over(same), "first": F.col("chunk") == F.min("chunk").over(same)})
     words = saved(words, "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("first") & (F.col("count") > 0))).first()
 
-    grams = parts.where("gram is not null").select("chunk", "gram", "n")
-    distinct_grams = saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    logs = byte_scores(distinct_grams, 1 + distinct_grams.count() // GROUP_GRAMS)
-    none = lambda kind: F.lit(None).cast(kind)
-    known = words.select("chunk", "word", "count", none("long").alias("gram"), none("double").alias("log")).union(
-        grams.join(logs, "gram").select("chunk", none("binary"), none("long"), "gram", "log"))
+    packets = parts.where("grams is not null").select("chunk", "group", "size", "grams", "counts")
+    logs = byte_scores(packets, parts.where("pair is not null"))
+    known = words.select("chunk", "word", "count").unionByName(logs, allowMissingColumns=True)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         own = right.filter(pc.is_valid(right.column("word")))
         counts = dict(zip(own.column("word").to_pylist(), own.column("count").to_pylist()))
-        own = right.filter(pc.is_valid(right.column("gram")))
-        grams, logs = own.column("gram").to_numpy(), own.column("log").to_numpy()
+        own = right.filter(pc.is_valid(right.column("grams")))
+        grams = np.concatenate([np.cumsum(x) for x in _unpacked(own, "grams", np.int64)])
         order = np.argsort(grams)
-        grams, logs = grams[order], logs[order]
+        grams, logs = grams[order], np.concatenate(list(_unpacked(own, "logs", np.float64)))[order]
         out = []
         for batch in left.combine_chunks().to_batches():
             for first, end, data, offsets in text_groups(batch, "text", 2 << 20):

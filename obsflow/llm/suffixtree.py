@@ -15,8 +15,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,13 +46,11 @@ def _grams(raw: bytes) -> np.ndarray:
 
     Contexts stop at the end of the text before, which they may include.
     """
-    padded = np.frombuffer(END + raw, np.uint8).astype(np.int64)
-    place = np.arange(len(padded))
-    reach = (place - np.maximum.accumulate(np.where(padded == 10, place, 0)))[:-1]
-    gram = padded[1:].copy()
-    for back in range(1, DEPTH + 1):
-        earlier = np.concatenate([np.zeros(back - 1, np.int64), padded[:-back]])[:len(gram)]
-        gram |= np.where(reach >= back - 1, earlier, 0) << (8 * back)
+    data = bytes(7 - len(END)) + END + raw
+    gram = np.ndarray(len(raw), ">u8", data, strides=(1,)).astype(np.int64) & ((1 << 8 * (DEPTH + 1)) - 1)
+    begins = np.flatnonzero(np.frombuffer(END + raw, np.uint8) == END[0])
+    for size in range(1, DEPTH):
+        gram[begins[begins + size <= len(raw)] + size - 1] &= (1 << 8 * (size + 1)) - 1
     return gram
 
 
@@ -236,21 +236,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         own = right.filter(pc.is_valid(right.column("word")))
         counts = dict(zip(own.column("word").to_pylist(), own.column("count").to_pylist()))
         own = right.filter(pc.is_valid(right.column("grams")))
-        grams = np.concatenate([np.cumsum(x) for x in _unpacked(own, "grams", np.int64)])
-        order = np.argsort(grams)
-        grams, logs = grams[order], np.concatenate(list(_unpacked(own, "logs", np.float64)))[order]
+        grams = pd.Index(np.concatenate([np.cumsum(x) for x in _unpacked(own, "grams", np.int64)]))
+        logs = np.concatenate(list(_unpacked(own, "logs", np.float64)))
         out = []
         for batch in left.combine_chunks().to_batches():
             for first, end, data, offsets in text_groups(batch, "text", 2 << 20):
                 texts = [[*data[a:b].lower().split(), END] for a, b in zip(offsets, offsets[1:])]
                 sizes = np.fromiter(map(len, texts), np.int64, len(texts))
                 cuts = np.cumsum(sizes) - sizes
-                seen = np.fromiter((counts[w] for own in texts for w in own), np.int64, sizes.sum())
+                seen = np.fromiter(map(counts.__getitem__, chain.from_iterable(texts)), np.int64, sizes.sum())
                 base = np.log10((seen + 1) / (total + distinct + 1))
                 raw = b"".join([b" ".join(own) for own in texts])
                 begins = np.concatenate([[0], np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)[:-1] + 1])
-                names_, place = np.unique(_grams(raw), return_inverse=True)
-                score = np.add.reduceat(logs[np.searchsorted(grams, names_)][place], begins)
+                score = np.add.reduceat(logs[grams.get_indexer(_grams(raw))], begins)
                 rows = batch.slice(first, end - first)
                 out.append(pa.table([rows.column("id"), pa.array([not x for x in rows.column("train").to_pylist()]), pa.array(sizes),
                                      pa.array(np.add.reduceat((seen > 0).astype(np.int64), cuts)), pa.array(np.full(len(sizes), total)),

@@ -1,0 +1,63 @@
+"""The choice between persistence, the forest and boosted trees on readings that the final test never sees."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from obsflow.plans import features as feat
+from obsflow.plans import forecasting as fc
+from obsflow.schemas import FEATURES, LABEL
+
+
+def fit_persistence(train: DataFrame) -> PipelineModel:
+    """The current temperature as forecast, in the form of the other models."""
+    return PipelineModel([VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                          SQLTransformer(statement="SELECT *, temperature_c AS model_pred FROM __THIS__")])
+
+
+def fit_boosted(train: DataFrame) -> PipelineModel:
+    """Thirty boosted trees of depth 5."""
+    rows = train.select(*FEATURES, LABEL).cache()
+    try:
+        return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                                GBTRegressor(labelCol=LABEL, predictionCol="model_pred", maxIter=30, maxDepth=5, seed=42)]).fit(rows)
+    finally:
+        rows.unpersist()
+
+
+#: In order of preference when two err equally.
+CANDIDATES = {"persistence": fit_persistence, "forest": fc.fit_forest, "boosted": fit_boosted}
+
+
+def _errors(model: PipelineModel, rows: DataFrame) -> tuple[float | None, float | None]:
+    miss = F.col(LABEL) - F.col("model_pred")
+    return tuple(fc.predict(model, rows).agg(F.avg(F.abs(miss)), F.sqrt(F.avg(miss * miss))).first())
+
+
+def select_model(split: DataFrame, model_path: str) -> DataFrame:
+    """One row per candidate with its errors; the chosen one is saved to ``model_path`` with its ordered features.
+
+    ``split`` is that of ``features.split`` by time.  The latest fifth of its
+    complete training rows chooses between models fitted on the others.  All
+    are then fitted on every training row and judged on the test rows.
+    """
+    complete = split.where("complete")
+    train, test = (complete.where(F.col("split") == part).drop("split", "complete") for part in ("train", "test"))
+    inner = feat.split(train, "time")
+    fit, validation = (inner.where(F.col("split") == part) for part in ("train", "test"))
+    counts = fit.count(), validation.count(), test.count()
+    validated = {name: _errors(learn(fit), validation)[0] for name, learn in CANDIDATES.items()}
+    known = [name for name in CANDIDATES if validated[name] is not None]
+    chosen = min(known, key=validated.get) if known else next(iter(CANDIDATES))
+    rows = []
+    for name, learn in CANDIDATES.items():
+        model = learn(train)
+        if name == chosen:
+            fc.save_model(model, model_path)
+        rows.append((name, *counts, validated[name], *_errors(model, test), name == chosen))
+    return split.sparkSession.createDataFrame(rows, "candidate string, fit_rows long, validation_rows long, test_rows long, "
+                                                    "validation_mae double, test_mae double, test_rmse double, chosen boolean")

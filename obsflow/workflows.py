@@ -15,8 +15,7 @@ from obsflow import session
 from obsflow.operators import messages as msg
 from obsflow.operators import nearby
 from obsflow.operators.asof import with_latest_before
-from obsflow.plans import cleaning, day_ahead, forecasting, ingestion, modelling, selection, smoothing
-from obsflow.plans import features as feat
+from obsflow.plans import cleaning, day_ahead, forecasting, ingestion, modelling, smoothing
 from obsflow.schemas import FOLLOWER_GROUP, RAW, RAW_COLUMNS, READING, READINGS_TOPIC
 from obsflow.sources import cleaned as stored
 from obsflow.sources import commits, layers, positions, queries, service, tables, warehouse
@@ -383,12 +382,6 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_ahead.forecast_day_ahead(cleaned, session.run_dir(spark, "day_ahead_model") + "/forest")
 
 
-def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistence, forest and boosted trees: errors on held-back readings, the choice, and errors on the latest ones."""
-    readings = _stored_cleaned(spark, data_dir, "select_model")
-    return selection.select_model(feat.split(feat.engineer(readings), "time"), session.run_dir(spark, "selected_model") + "/model")
-
-
 def smoothed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of exponentially smoothed forecasts for ten weights, the best of which is chosen on earlier readings."""
     session.prepare(spark)

@@ -1,4 +1,4 @@
-"""Day-ahead targets against a search in each city's sorted times, and the choice between models."""
+"""Day-ahead targets against a search in each city's sorted times."""
 
 from __future__ import annotations
 
@@ -43,16 +43,3 @@ def test_day_ahead_forecasts(spark):
     assert len(rows) > 100
     assert all(DAY <= r["target_observed_at"] - r["observed_at"] < DAY + HOUR for r in rows)
     assert all(r["model_pred"] is not None and r["baseline_pred"] is not None for r in rows)
-
-
-def test_one_model_is_chosen(spark):
-    rows = {r["candidate"]: r for r in workflows.select_model(spark, folder("sf0.001")).collect()}
-    assert [*rows] == ["persistence", "forest", "boosted"]
-    best = min(rows.values(), key=lambda r: r["validation_mae"])
-    assert [r for r in rows.values() if r["chosen"]] == [best]
-    assert all(r["test_rmse"] >= r["test_mae"] for r in rows.values())
-    split = [r for r in catalog.time_ordered_split(spark, folder("sf0.001")).collect() if r["complete"]]
-    train = sum(r["split"] == "train" for r in split)
-    assert (rows["forest"]["fit_rows"], rows["forest"]["validation_rows"], rows["forest"]["test_rows"]) == (
-        train * 4 // 5, train - train * 4 // 5, len(split) - train)
-    assert rows["persistence"]["test_mae"] == pytest.approx(workflows.time_split_evaluation(spark, folder("sf0.001")).first()["baseline_mae"])

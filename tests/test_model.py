@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow import workflows
 from obsflow.plans import features, forecasting, modelling
@@ -62,3 +63,19 @@ def test_backtest_trains_on_all_earlier_quarters(spark, data_dir, tmp_path):
     complete = features.engineer(readings).where(features.complete_flag()).count()
     assert quarters[-1]["train_rows"] + quarters[-1]["test_rows"] == complete
     assert all(q["model_rmse"] >= q["model_mae"] for q in quarters)
+
+
+def test_rows_alike_are_merged_and_all_count(spark):
+    rows = spark.range(10_000).select((F.col("id") % 7).alias("bin"), (F.col("id") % 2).alias("other"), (F.col("id") % 100 / 10).alias("target_next_temp"))
+    few = forecasting.training_points(rows, ["bin", "other"], 10_000).collect()
+    assert len(few) == 14 and sum(p["weight"] for p in few) == 10_000
+    assert sum(p["weight"] * p["target_next_temp"] for p in few) == pytest.approx(49_500)
+    more = forecasting.training_points(rows, ["bin", "other"], 50).collect()
+    assert max(p["weight"] for p in more) <= 50 and sum(p["weight"] for p in more) == pytest.approx(10_000)
+
+
+def test_forest_tells_bins_apart(spark):
+    rows = spark.range(2000).select(*[(F.col("id") % 4).cast("double").alias(c) for c in forecasting.FEATURES], (F.col("id") % 4 * 10.0).alias("target_next_temp"))
+    model = forecasting.fit_forest(rows, forecasting.ForestParams(num_trees=5, max_depth=3))
+    assert forecasting.feature_names(model) == forecasting.FEATURES
+    assert all(r["model_pred"] == pytest.approx(r["target_next_temp"]) for r in forecasting.predict(model, rows).distinct().collect())

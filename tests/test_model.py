@@ -79,3 +79,14 @@ def test_forest_tells_bins_apart(spark):
     model = forecasting.fit_forest(rows, forecasting.ForestParams(num_trees=5, max_depth=3))
     assert forecasting.feature_names(model) == forecasting.FEATURES
     assert all(r["model_pred"] == pytest.approx(r["target_next_temp"]) for r in forecasting.predict(model, rows).distinct().collect())
+
+
+def test_bins_are_ordered_and_may_hold_nan(spark):
+    # Made-up features: the first one is NaN in a quarter of the rows.
+    first = F.when(F.col("id") % 4 == 3, float("nan")).otherwise((F.col("id") % 4).cast("double"))
+    rows = spark.range(2000).select(first.alias(forecasting.FEATURES[0]), *[F.lit(1.0).alias(c) for c in forecasting.FEATURES[1:]],
+                                    (F.col("id") % 4 * 10.0).alias("target_next_temp"))
+    model = forecasting.fit_forest(rows, forecasting.ForestParams(num_trees=5, max_depth=3))
+    assert all(r["model_pred"] == pytest.approx(r["target_next_temp"]) for r in forecasting.predict(model, rows).distinct().collect())
+    # Thresholds are quick to compare; sets of categories aren't.
+    assert "<=" in model.stages[-1].toDebugString and " in {" not in model.stages[-1].toDebugString

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,22 @@ def test_backtest_trains_on_all_earlier_quarters(spark, data_dir, tmp_path):
     assert all(q["model_rmse"] >= q["model_mae"] for q in quarters)
 
 
+def test_backtest_fits_forests_side_by_side(spark, data_dir, tmp_path, monkeypatch):
+    pair, fit = threading.Barrier(2), forecasting.fit_forest
+
+    def meet(*args):
+        pair.wait(timeout=60)
+        return fit(*args)
+
+    monkeypatch.setattr(forecasting, "fit_forest", meet)
+    days = F.expr("timestamp_ntz '2025-01-15 00:00:00' + make_dt_interval(cast(id as int))")
+    readings = (tables.read_raw(spark, data_dir).limit(1).drop("city", "observed_at", "temperature_c")
+                .crossJoin(spark.range(400).select(F.lit("Made-up City").alias("city"), days.alias("observed_at"), (F.col("id") % 9.0).alias("temperature_c"))))
+    small = forecasting.ForestParams(num_trees=1, max_depth=1)
+    found = modelling.walk_forward(readings, str(tmp_path / "features"), small).collect()
+    assert len(found) == 4
+
+
 def test_rows_alike_are_merged_and_all_count(spark):
     rows = spark.range(10_000).select((F.col("id") % 7).alias("bin"), (F.col("id") % 2).alias("other"), (F.col("id") % 100 / 10).alias("target_next_temp"))
     few = forecasting.training_points(rows, ["bin", "other"], 10_000).collect()

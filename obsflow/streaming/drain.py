@@ -55,14 +55,20 @@ def from_committed(stream: DataFrame, offsets: DataFrame, group_id: str,
             .drop("_from"))
 
 
-def raw_rows(batch_checked: DataFrame) -> DataFrame:
-    """Raw-table rows for the valid messages of a checked batch."""
-    cols = M.decoded_columns()
-    ok = batch_checked.where(F.col("reason").isNull())
-    return ok.select(*[cols[k].alias(k) for k in DECODED],
-                     load_time().alias("ingested_at"),
-                     F.col("partition").alias("topic_partition"),
-                     F.col("offset").alias("topic_offset"))
+def outcomes(checked_messages: DataFrame) -> DataFrame:
+    """Of each checked message its place, why it can't be loaded, and its reading or, for the quarantine, its text.
+
+    This is all that the tables need, and a fraction of what the checks look at.
+    """
+    loadable, cols = F.col("reason").isNull(), M.decoded_columns()
+    return checked_messages.select("partition", "offset", "reason", F.when(~loadable, F.col("value")).alias("value"),
+                                   *[F.when(loadable, cols[k]).alias(k) for k in DECODED])
+
+
+def raw_rows(found: DataFrame) -> DataFrame:
+    """Raw-table rows for the valid messages among ``outcomes``."""
+    return found.where(F.col("reason").isNull()).select(
+        *DECODED, load_time().alias("ingested_at"), F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"))
 
 
 def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoint: str,
@@ -74,7 +80,7 @@ def drain(spark: SparkSession, topic_stream: DataFrame, raw_path: str, checkpoin
     run = DrainRun()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        c = checked(batch).persist()
+        c = outcomes(checked(batch)).persist()
         try:
             bad = c.where(F.col("reason").isNotNull())
             if on_error == "fail" and not bad.isEmpty():

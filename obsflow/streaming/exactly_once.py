@@ -23,7 +23,7 @@ from obsflow.schemas import LOADER_GROUP, RAW, READINGS_TOPIC, REJECTS
 from obsflow.session import folder_names, path_exists
 from obsflow.sources import commits
 from obsflow.sources.topic import read_topic_stream
-from obsflow.streaming.drain import from_committed, raw_rows
+from obsflow.streaming.drain import from_committed, outcomes, raw_rows
 
 
 def _query_folder(spark: SparkSession, table: str, checkpoint: str) -> str:
@@ -48,7 +48,7 @@ def stage(spark: SparkSession, topic_stream: DataFrame, table: str, checkpoint:
         if batch_id in staged(spark, table, checkpoint):
             return
         target = f"{_query_folder(spark, table, checkpoint)}/{batch_id}/{uuid.uuid4().hex}"
-        messages = checked(batch).persist()
+        messages = outcomes(checked(batch)).persist()
         try:
             (messages.where(F.col("reason").isNotNull()).select(*REJECTS.names).write.parquet(f"{target}/rejects"))
             raw_rows(messages).select(*[F.col(f.name).cast(f.dataType) for f in RAW.fields]).write.parquet(f"{target}/rows")

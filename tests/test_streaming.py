@@ -132,3 +132,14 @@ def test_committed_positions_start_the_next_run(spark, work):
     assert {r["partition"]: r["committed_offset"] for r in positions.current(committed).collect()} == {0: 3, 1: 3}
     assert json.loads(positions.starting_offsets(committed, "g", "weather-readings", 3)) == {
         "weather-readings": {"0": 3, "1": 3, "2": -2}}
+
+
+def test_only_what_the_tables_need_is_kept_of_a_message(spark):
+    # Made-up messages: a good one and one whose code is no 32-bit number.
+    good, bad = message("A", "2026-08-01T10:00", 20.0), message("A", "2026-08-01T11:00", 20.0, 10**15)
+    topic = spark.createDataFrame([("weather-readings", 0, i, None, v, dt.datetime(2026, 8, 1)) for i, v in enumerate([good, bad])], TOPIC)
+    found = drain.outcomes(msg.checked(topic)).orderBy("offset")
+    assert found.columns == ["partition", "offset", "reason", "value", *msg.DECODED]
+    first, second = found.collect()
+    assert first["reason"] is None and first["value"] is None and first["temperature_c"] == 20.0
+    assert second["reason"] is not None and second["value"] == bad and second["weather_code"] is None

@@ -94,7 +94,7 @@ def upsert_cleaned(spark: SparkSession, raw_paths: list[str], batch_path: str, c
     history = read_raw_sources(spark, [*raw_paths, batch_path])
     touched = touched_cities(spark.read.schema(RAW).parquet(batch_path))
     # NULL city is a series of its own, so the semi-join compares NULL-safely.
-    scope = history.join(touched, history["city"].eqNullSafe(touched["city"]), "left_semi")
+    scope = history.join(F.broadcast(touched), history["city"].eqNullSafe(touched["city"]), "left_semi")
     cleaned.write_merge(cleaning.cleaned_frame(scope), cleaned_path)
 
 
@@ -169,7 +169,7 @@ def change_feed(before: DataFrame, after: DataFrame, touched: DataFrame) -> Data
     before the join.
     """
     def scope(df: DataFrame) -> DataFrame:
-        return df.join(touched, df["city"].eqNullSafe(touched["city"]), "left_semi")
+        return df.join(F.broadcast(touched), df["city"].eqNullSafe(touched["city"]), "left_semi")
 
     a, b = scope(after).alias("a"), scope(before).alias("b")
     cond = F.col("a.city").eqNullSafe(F.col("b.city")) & F.col("a.observed_at").eqNullSafe(

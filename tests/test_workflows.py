@@ -171,3 +171,21 @@ def test_positions_after_the_drain(spark, data_dir):
              for r in workflows.commit_positions(spark, data_dir).collect()}
     loader = {(LOADER_GROUP, p): max(end, before.get((LOADER_GROUP, p), 0)) for p, end in ends.items()}
     assert after == before | loader
+
+
+def test_merges_replace_cities_and_the_last_one_can_be_read_alone(spark, tmp_path):
+    # Made-up rows: a rebuild and two merges, of which the second replaces cities of both.
+    def rows(**found):
+        made = [(None if city == "unnamed" else city, float(temperature)) for city, temperature in found.items()]
+        typed = spark.createDataFrame(made, "city string, temperature_c double")
+        return typed.select("*", *[F.lit(None).cast("string").alias(c) for c in CLEANED_COLUMNS if c not in typed.columns])
+
+    def found(table):
+        return sorted((r["city"] or "", r["temperature_c"]) for r in table.collect())
+
+    path = str(tmp_path / "cleaned")
+    stored.write_rebuild(rows(a=1, b=1, c=1, unnamed=1), path)
+    stored.write_merge(rows(b=2, c=2), path)
+    stored.write_merge(rows(c=3, unnamed=3), path)
+    assert found(stored.read(spark, path)) == [("", 3.0), ("a", 1.0), ("b", 2.0), ("c", 3.0)]
+    assert found(stored.read_last_merge(spark, path)) == [("", 3.0), ("c", 3.0)]

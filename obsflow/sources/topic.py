@@ -46,6 +46,8 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
     """The topic as a stream, from its earliest record unless ``options`` say otherwise.
 
     ``max_per_trigger`` bounds a micro-batch, in files or in Kafka's records.
+    A stored file may be readable by one task only, so its messages are spread
+    over all tasks before anything looks into them.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**(options or {}))
@@ -55,7 +57,8 @@ def read_topic_stream(spark: SparkSession, location: str, fmt: str = "parquet",
     reader = spark.readStream.schema(TOPIC)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(_stream_path(spark, location))
+    # Published messages have no place in a stored topic; their text spreads them.
+    return reader.parquet(_stream_path(spark, location)).repartition("partition", "offset", "value")
 
 
 def publish(messages: DataFrame, location: str, topic: str = READINGS_TOPIC,

@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.operators import messages as msg
 from obsflow.schemas import RAW, TOPIC
@@ -143,3 +144,13 @@ def test_only_what_the_tables_need_is_kept_of_a_message(spark):
     first, second = found.collect()
     assert first["reason"] is None and first["value"] is None and first["temperature_c"] == 20.0
     assert second["reason"] is not None and second["value"] == bad and second["weather_code"] is None
+
+
+def test_messages_of_one_file_are_spread_over_tasks(spark, tmp_path):
+    # Made-up messages without a place, as published to a stored topic.
+    values = F.concat(F.lit('{"city": "Made-up City", "observed_at": "2025-01-01T00:00", "temperature_c": '), F.col("id").cast("string"),
+                      F.lit(', "humidity_pct": 1, "wind_speed_kmh": 1, "weather_code": 1}'))
+    spark.range(0, 400, 1, 1).select(values.alias("value")).write.parquet(str(tmp_path / "topic"))
+    drain.drain_topic(spark, str(tmp_path / "topic"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"))
+    files = spark.read.parquet(str(tmp_path / "raw")).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and sum(f["count"] for f in files) == 400 and max(f["count"] for f in files) < 200

@@ -35,20 +35,22 @@ def with_day_ahead(cleaned: DataFrame) -> DataFrame:
     return found.select("_row.*", F.when(F.col("_next.observed_at") < F.col("_at") + F.lit(WITHIN), F.col("_next")).alias("ahead"))
 
 
-def forecast_day_ahead(cleaned: DataFrame, model_path: str, params: fc.ForestParams = fc.ForestParams()) -> DataFrame:
+def forecast_day_ahead(cleaned: DataFrame, path: str, params: fc.ForestParams = fc.ForestParams()) -> DataFrame:
     """Forest and persistence forecasts for the latest fifth of the readings that have a temperature a day later.
 
     The forest learns from the earlier rows whose target was known before the
-    first forecast is made, and is saved to ``model_path``.
+    first forecast is made.  It is saved to ``forest`` under ``path``, beside the
+    rows with their targets, which are found once.
     """
     rows = (feat.add_hour_features(with_day_ahead(cleaned))
             .withColumn(LABEL, F.col("ahead.temperature_c")).withColumn("target_observed_at", F.col("ahead.observed_at"))
             .where(F.col(LABEL).isNotNull() & feat.complete_flag())
             .select("city", "observed_at", "target_observed_at", *FEATURES, LABEL))
-    parts = feat.split(rows, "time")
+    rows.write.parquet(f"{path}/rows")
+    parts = feat.split_stored(cleaned.sparkSession.read.parquet(f"{path}/rows"), "time")
     test = parts.where("split = 'test'")
     start = test.agg(F.min("observed_at").cast("string")).first()[0]
     model = fc.fit_forest(parts.where((F.col("split") == "train") & (F.col("target_observed_at") < F.lit(start).cast("timestamp_ntz"))), params)
-    fc.save_model(model, model_path)
+    fc.save_model(model, f"{path}/forest")
     return fc.predict(model, test).select("city", "observed_at", "target_observed_at", F.col(LABEL).alias("target_temp_c"),
                                           F.col("temperature_c").alias("baseline_pred"), "model_pred")

@@ -46,10 +46,7 @@ def scored_weights(cleaned: DataFrame, segment_seconds: int = DAY_SECONDS) -> Da
     choose the weight with the least error; ties go to the greatest weight.
     """
     rows = feat.add_hour_features(feat.with_targets(cleaned))
-    ordered = feat.split(rows.where(F.col(LABEL).isNotNull()), "time", columns=["city", "observed_at"])
-    place = F.struct("observed_at", "city")
-    last = ordered.where("split = 'train'").agg(F.max(place).alias("last")).first()["last"]
-    early = F.lit(False) if last is None else place <= F.struct(F.lit(last["observed_at"]).cast("timestamp_ntz"), F.lit(last["city"]))
+    early = feat.in_training_part(rows.where(F.col(LABEL).isNotNull()), "time")
 
     reading = F.struct("observed_at", F.col("temperature_c").alias("t"), F.when(feat.complete_flag(), F.col(LABEL)).alias("target"), early.alias("early"))
     days = (rows.withColumn("_seg", segment_of(F.col("observed_at"), segment_seconds))

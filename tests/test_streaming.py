@@ -151,6 +151,11 @@ def test_messages_of_one_file_are_spread_over_tasks(spark, tmp_path):
     values = F.concat(F.lit('{"city": "Made-up City", "observed_at": "2025-01-01T00:00", "temperature_c": '), F.col("id").cast("string"),
                       F.lit(', "humidity_pct": 1, "wind_speed_kmh": 1, "weather_code": 1}'))
     spark.range(0, 400, 1, 1).select(values.alias("value")).write.parquet(str(tmp_path / "topic"))
-    drain.drain_topic(spark, str(tmp_path / "topic"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"))
+    # Tasks as small as these would otherwise be put together again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        drain.drain_topic(spark, str(tmp_path / "topic"), str(tmp_path / "raw"), str(tmp_path / "checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = spark.read.parquet(str(tmp_path / "raw")).groupBy(F.input_file_name()).count().collect()
     assert len(files) > 1 and sum(f["count"] for f in files) == 400 and max(f["count"] for f in files) < 200

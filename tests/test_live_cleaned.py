@@ -64,3 +64,43 @@ def test_a_late_reading_rewrites_only_what_follows_it(spark, tmp_path):
     assert follow() == [0.0, 45.0, 33.33, 40.0, 20.0, 30.0]
     last = spark.read.parquet(str(tmp_path / "cleaned" / "rows")).where("_batch = 1")
     assert last.count() == 3
+
+
+class Store(dict):
+    """Stands for a city's state and counts how often readings are fetched or written."""
+
+    trips = 0
+
+    def exists(self):
+        return "value" in self
+
+    def get(self, *_):
+        return self["value"]
+
+    def update(self, value):
+        self["value"] = value
+
+    def containsKey(self, key):
+        self.trips += 1
+        return key in self
+
+    def getValue(self, key):
+        self.trips += 1
+        return self[key]
+
+    def updateValue(self, key, value):
+        self.trips += 1
+        self[key] = value
+
+
+def test_a_years_readings_take_few_trips_to_the_state():
+    known, readings = Store(), Store()
+    at = [day * 86_400_000_000 for day in range(365)]
+    for late in (0, 1):
+        series = live_cleaned.Series(known, readings)
+        for t in at[late::2]:
+            assert series.put((t, 1, 0, t, 1.0, 1.0, 1.0, 1))
+        series.save()
+    series = live_cleaned.Series(known, readings)
+    assert [r[0] for r in series.around(at[0], 1, 400)] == at[1:]
+    assert readings.trips < 60

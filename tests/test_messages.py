@@ -121,3 +121,23 @@ def test_flatten_response(spark):
     assert got[8]["observed_at"] == dt.datetime(2026, 8, 1, 12, 15, 30)
     fails = msg.fetch_failures(df).first()
     assert (fails["requests"], fails["timeouts"], fails["http_errors"], fails["unusable"]) == (9, 1, 1, 3)
+
+
+def test_plain_messages_are_read_directly_and_alike(spark):
+    # Made-up messages: each once in the plain form, and once with a further key, which needs the full checks.
+    plain = [GOOD, GOOD.replace(": ", ":").replace(", ", ","), GOOD.replace('"A"', "null"), GOOD.replace('"A"', '"S\\u00e3o Paulo"'),
+             GOOD.replace("30.5", "-0.5"), GOOD.replace("70", "null"), GOOD.replace(": 3}", ": null}"), GOOD.replace("T12:15", "T25:15")]
+    df = topic_frame(spark, [text for p in plain for text in (p, p.replace("}", ', "source": "backfill"}'))])
+    columns = M.decoded_columns()
+    rows = msg.checked(df).select("offset", F.col("_parsed").isNull().alias("direct"), "reason", *[columns[c].alias(c) for c in msg.DECODED]).orderBy("offset").collect()
+    assert [r["direct"] for r in rows] == [True, False] * len(plain)
+    assert [tuple(r)[2:] for r in rows[::2]] == [tuple(r)[2:] for r in rows[1::2]]
+    assert [r["reason"] for r in rows[::2]] == [None] * 7 + ["bad_time"]
+
+
+def test_minus_zero_and_surrogates_get_the_full_checks(spark):
+    # Made-up messages that a direct reading could take differently.
+    odd = [GOOD.replace("30.5", "-0.0"), GOOD.replace("30.5", "3e1"), GOOD.replace('"A"', '"\\ud83d\\ude00"'), GOOD.replace("30.5", "030.5"), GOOD.replace('"A"', f'"{"A" * 5000}"')]
+    rows = msg.checked(topic_frame(spark, odd)).select("offset", F.col("_plain").isNull().alias("full"), "reason").orderBy("offset").collect()
+    assert all(r["full"] for r in rows)
+    assert [r["reason"] for r in rows] == [None, None, None, "invalid_json", None]
